@@ -1,0 +1,70 @@
+"""Splitting hot keys so that no window partition holds more than a row budget.
+
+A window partitioned by an entity puts all of that entity's rows into one task,
+and adaptive execution cannot split it.  A collection account that receives a
+large share of all transfers would therefore serialise the job.  Here every key
+with more than ``max_rows`` rows is cut into time chunks of about ``max_rows``
+rows each; a running aggregate is then computed inside each (key, chunk) window
+and shifted by the totals of the key's earlier chunks (a two-level prefix sum).
+Chunks follow time order, and rows with a null time form a last chunk of their
+own, because null times sort last.
+
+The table of hot keys has at most ``rows / max_rows`` entries, and the table of
+chunk offsets at most ``2 * rows / max_rows + hot keys``, so both are broadcast
+with a size bound that does not depend on how the keys are distributed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+CHUNK = "_chunk"
+FIRST_CHUNK = "_first_chunk"
+HOT = "_hot"
+NULL_KEY_SPREAD = 4096
+
+
+def hot_keys(df: DataFrame, keys: list[str], micros: str, max_rows: int) -> DataFrame:
+    """Keys with more than max_rows rows, with the time range and width of their chunks."""
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    stats = (
+        df.where(not_null)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
+        .where(F.col("_n") > F.lit(max_rows))
+    )
+    n_chunks = F.ceil(F.col("_n") / F.lit(max_rows)).cast("long")
+    width = F.floor((F.col("_t1") - F.col("_t0")) / n_chunks).cast("long") + F.lit(1)
+    return stats.select(*keys, n_chunks.alias("_nc"), F.col("_t0"), width.alias("_w"))
+
+
+def assign_chunks(df: DataFrame, keys: list[str], micros: str, spread: str, hot: DataFrame) -> DataFrame:
+    """Add _chunk (time chunk of a hot key, else 0), _first_chunk (the chunk holding
+    the key's first row) and _hot.  ``hot`` is the output of :func:`hot_keys`.
+
+    Rows with a null key get negative chunk numbers spread over NULL_KEY_SPREAD
+    groups by the ``spread`` column, so that they never gather in one task; the
+    callers null out their results.
+    """
+    joined = df.join(F.broadcast(hot), keys, "left")
+    any_null: Column = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    t = F.col(micros)
+    chunk = (
+        F.when(any_null, F.lit(-1) - F.pmod(F.col(spread), F.lit(NULL_KEY_SPREAD)))
+        .when(F.col("_nc").isNull(), F.lit(0))
+        .when(t.isNull(), F.col("_nc"))
+        .otherwise(F.least(F.floor((t - F.col("_t0")) / F.col("_w")), F.col("_nc") - F.lit(1)))
+        .cast("long")
+    )
+    first_chunk = F.when(F.col("_nc").isNotNull() & F.col("_t0").isNull(), F.col("_nc")).otherwise(F.lit(0)).cast("long")
+    return (
+        joined.withColumn(CHUNK, chunk)
+        .withColumn(FIRST_CHUNK, first_chunk)
+        .withColumn(HOT, F.col("_nc").isNotNull())
+        .drop("_nc", "_t0", "_w")
+    )
