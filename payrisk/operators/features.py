@@ -66,6 +66,17 @@ def add_features(
     return df.select(*BASE_COLUMNS, *DERIVED_COLUMNS)
 
 
+def add_features_with_profile(
+    transfers: DataFrame, profile: DataFrame, periods: config.Periods = config.Periods(), max_rows: int = config.MAX_GROUP_ROWS
+) -> DataFrame:
+    """The 29 derived columns given an already computed ledger profile; helper _rid kept."""
+    df = add_split(transfers, periods)
+    df = add_history(df, max_rows=max_rows).drop("_t", "_cents", "first_contact")
+    df = add_row_features(df)
+    df = add_profiles(df, profile)
+    return add_ratios(df).select(*BASE_COLUMNS, "_rid", *DERIVED_COLUMNS)
+
+
 def modelling_rows(features: DataFrame) -> DataFrame:
     """Keep train, val and test rows; applied only after every history column exists."""
     return features.where(F.col("split").isin(*config.MODEL_SPLITS))

@@ -52,11 +52,16 @@ def amount_units(c: Column, scale: int = 2) -> Column:
 
 
 def with_history_keys(df: DataFrame, roles: config.TransferRoles = config.TransferRoles(), amount_scale: int = 2) -> DataFrame:
-    """Add the helper columns the passes need: row id, epoch micros, amount in cents."""
+    """Add the helper columns the passes need: row id, epoch micros, amount in cents.
+
+    An existing _rid column (a stable row id, e.g. assigned when a row was
+    first staged) is kept; otherwise one is assigned from the scan.
+    """
     dtype = df.schema[roles.time].dataType
+    if RID not in df.columns:
+        df = df.withColumn(RID, F.monotonically_increasing_id())
     return (
-        df.withColumn(RID, F.monotonically_increasing_id())
-        .withColumn(MICROS, epoch_micros(F.col(roles.time), dtype))
+        df.withColumn(MICROS, epoch_micros(F.col(roles.time), dtype))
         .withColumn(CENTS, amount_units(F.col(roles.amount), amount_scale))
     )
 

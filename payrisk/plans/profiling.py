@@ -82,3 +82,21 @@ def ledger_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     led = tables.ledger(spark, tables_dir)
     order = [F.col(c).asc_nulls_last() for c in LEDGER_ORDER]
     return with_positions(led, "EventTime", order).select("position", "UserID", *LEDGER_ORDER[:1], *LEDGER_ORDER[2:])
+
+
+def scan_transfers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from payrisk.sources import csv_lines
+
+    return csv_lines.scan_transfers(tables.log_lines(spark, tables_dir))
+
+
+def scan_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from payrisk.sources import csv_lines
+
+    return csv_lines.scan_ledger(tables.log_lines(spark, tables_dir))
+
+
+def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from payrisk.sources import csv_lines
+
+    return csv_lines.quarantine(tables.log_lines(spark, tables_dir))
