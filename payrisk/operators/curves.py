@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COARSE_BUCKETS = 64
-FINE_BUCKETS = 1024
+FINE_BUCKETS = 16
 
 
 def score_points(scored: DataFrame, group: str = "ModelVersion", score: str = "Score", label: str = "IsFraud") -> DataFrame:
@@ -34,7 +33,10 @@ def score_points(scored: DataFrame, group: str = "ModelVersion", score: str = "S
     )
 
 
-def _bucketed(points: DataFrame, group: str, score: str, coarse: int, fine: int) -> DataFrame:
+def _bucketed(points: DataFrame, group: str, score: str, coarse: int | None, fine: int) -> DataFrame:
+    from payrisk.operators.ranks import default_coarse
+
+    coarse = coarse or default_coarse(points.sparkSession)
     fractions = [i / coarse for i in range(1, coarse)]
     accuracy = max(10_000, 50 * coarse)
     bounds = points.groupBy(group).agg(
@@ -59,7 +61,7 @@ def count_curve(
     group: str = "ModelVersion",
     score: str = "Score",
     label: str = "IsFraud",
-    coarse: int = COARSE_BUCKETS,
+    coarse: int | None = None,
     fine: int = FINE_BUCKETS,
 ) -> DataFrame:
     """One row per group and distinct score: pos, neg, tp, fp, P, N."""

@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.scalars import epoch_micros
 
-COARSE = 64
-FINE = 256
+FINE = 16
 BUCKET = "_bucket"
 
 
-def order_buckets(df: DataFrame, value: str, groups: list[str] | None = None, coarse: int = COARSE, fine: int = FINE) -> DataFrame:
+def default_coarse(spark) -> int:
+    """Coarse buckets per group: about one per shuffle partition, between 16 and 256.
+
+    The coarse lookup costs one comparison per bound and row, so the count is
+    kept modest; the fine sub-buckets refine it at constant cost.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, min(256, parts))
+
+
+def order_buckets(df: DataFrame, value: str, groups: list[str] | None = None, coarse: int | None = None, fine: int = FINE) -> DataFrame:
     """Add _bucket, monotone in ``value`` within each group; null values get the last bucket."""
     groups = groups or []
+    coarse = coarse or default_coarse(df.sparkSession)
     fractions = [i / coarse for i in range(1, coarse)]
     accuracy = max(10_000, 50 * coarse)
     v = F.col(value).cast("double")
@@ -64,7 +74,7 @@ def with_positions(df: DataFrame, time_col: str, order: list[Column], name: str
     micros = "_pos_t"
     b = order_buckets(df.withColumn(micros, epoch_micros(F.col(time_col), df.schema[time_col].dataType)), micros)
     offs = bucket_offsets(b, [])
-    # offsets: one row per bucket, at most COARSE x FINE + 1 rows
+    # offsets: one row per bucket, at most coarse x fine + 1 rows
     joined = b.join(F.broadcast(offs.select(BUCKET, "_o_n")), BUCKET)
     w = Window.partitionBy(BUCKET).orderBy(*order)
     return joined.withColumn(name, (F.col("_o_n") + F.row_number().over(w)).cast("long")).drop(BUCKET, "_o_n", micros)

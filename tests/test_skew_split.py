@@ -39,7 +39,7 @@ def test_curve_with_few_buckets_equals_many(spark, tables_dir):
     scored = tables.scored_rows(tables.scores(spark, tables_dir))
     cols = ["ModelVersion", "threshold", "tp", "fp"]
     a = _rows(curves.count_curve(scored, coarse=2, fine=2), cols)
-    b = _rows(curves.count_curve(scored, coarse=64, fine=1024), cols)
+    b = _rows(curves.count_curve(scored, coarse=64, fine=256), cols)
     assert a == b
 
 
