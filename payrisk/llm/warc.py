@@ -24,9 +24,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORDS_PER_FILE = 4000
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 of a string's UTF-8 bytes in upper-case base32: five hex digits give four characters."""
-    digits = F.sha1(payload.cast("binary"))
+def base32(digits: Column) -> Column:
+    """A SHA-1 of 40 hex digits in upper-case base32: five hex digits give four characters."""
     characters = []
     for at in range(0, 40, 5):
         group = F.conv(F.substring(digits, at + 1, 5), 16, 10).cast("int")
@@ -36,7 +35,7 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """page_id, url, payload, bytes, digest, and refers_to and refers_url for revisits.
+    """page_id, url, payload, bytes, sha1 (hex), and refers_to and refers_url for revisits.
 
     Of the records with one digest and at least min_bytes of payload, the one
     with the largest page_id is the response and has no refers_to, nor have rows
@@ -49,12 +48,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         pages["url"].cast("string").alias("url"),
         F.coalesce(pages["html"].cast("string"), F.lit("")).alias("payload"),
     )
-    rows = rows.withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("digest", sha1_base32(F.col("payload")))
+    rows = rows.withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("sha1", F.sha1(F.col("payload").cast("binary")))
     headers = rows.where((F.col("bytes") >= min_bytes) & F.col("page_id").isNotNull())
-    originals = headers.groupBy("digest").agg(F.max("page_id").alias("original_id"), F.max_by("url", "page_id").alias("original_url"))
+    originals = headers.groupBy("sha1").agg(F.max("page_id").alias("original_id"), F.max_by("url", "page_id").alias("original_url"))
     revisits = (F.col("bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("original_id"))
-    return rows.join(originals, "digest", "left").select(
-        "page_id", "url", "payload", "bytes", "digest",
+    return rows.join(originals, "sha1", "left").select(
+        "page_id", "url", "payload", "bytes", "sha1",
         F.when(revisits, F.col("original_id")).alias("refers_to"),
         F.when(revisits, F.col("original_url")).alias("refers_url"),
     )
@@ -84,7 +83,7 @@ def write_archives(records: DataFrame, path: str, written_at: dt.datetime) -> No
         _header("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), F.lit("<urn:page:>"))),
         _header("WARC-Date", F.lit(written_at.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _header("WARC-Target-URI", F.col("url")),
-        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("sha1")))),
         _header("WARC-Refers-To", _record_id(F.col("refers_to"))),
         _header("WARC-Refers-To-Target-URI", F.col("refers_url")),
         _header("WARC-Profile", F.when(is_revisit, REVISIT_PROFILE)),
