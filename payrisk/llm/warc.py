@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -70,7 +71,7 @@ def _record_id(page_id: Column) -> Column:
 
 
 def write_archives(records: DataFrame, path: str, written_at: dt.datetime) -> None:
-    """Write resolved records as WARC files; a revisit keeps its HTTP header but not the payload."""
+    """Write resolved records as gzipped WARC files; a revisit keeps its HTTP header but not the payload."""
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n")
@@ -93,12 +94,12 @@ def write_archives(records: DataFrame, path: str, written_at: dt.datetime) -> No
     )
     # The text writer ends every row with a line feed, the last byte of a record.
     rows = records.select(F.concat(head, block, F.lit("\r\n\r")).alias("value"))
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\n").text(path)
+    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
-def _records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
+def _records(whole: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
     """Headers and block of every record of one archive file."""
-    at, whole = 0, data.obj if isinstance(data.obj, bytes) else bytes(data)
+    at = 0
     while at < len(whole):
         end = whole.index(b"\r\n\r\n", at)
         lines = whole[at:end].decode().split("\r\n")
@@ -125,7 +126,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for headers, block in _records(memoryview(content.as_py())):
+                for headers, block in _records(gzip.decompress(content.as_py())):
                     http = bytes(block[:4096]).split(b"\r\n\r\n", 1)[0]
                     size = int(http.rsplit(b"Content-Length: ", 1)[1])
                     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
