@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.session import checkpoint_root, table_path
+from payrisk.session import table_path, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,6 +40,20 @@ def count_words(text: Column) -> Column:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and cut its lineage there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write df as a compressed table in the shared checkpoint folder and read it back, which cuts its lineage there."""
+    path = f"{work_dir(df.sparkSession, 'steps')}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 500_000
+
+
+def spread(df: DataFrame, entries: str = "1", limit: int = BROADCAST_ROWS) -> DataFrame:
+    """df marked for broadcast if it has few enough entries, else as it is, to be shuffled.
+
+    df should be a written table of narrow rows; entries is an SQL expression
+    for the number of values in a row, such as an array's size.
+    """
+    total = df.agg(F.expr(f"coalesce(sum({entries}), 0)")).first()[0]
+    return F.broadcast(df) if total <= limit else df

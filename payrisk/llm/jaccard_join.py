@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
 from payrisk.llm.components import connected_components
-from payrisk.llm.frames import ids_and_texts, read_table, settle
+from payrisk.llm.frames import ids_and_texts, read_table, settle, spread
 from payrisk.llm.table_sums import SCHEMA, blocks_of, total_table
 
 COUNTERS = 1 << 20
@@ -45,10 +45,12 @@ def _slots(codes: np.ndarray) -> np.ndarray:
 
 
 def frequency_tables(docs: DataFrame, n: int) -> np.ndarray:
-    """Hashed counts of all words (row 0) and all n-grams (row 1) over all documents.
+    """How frequent words (row 0) and n-grams (row 1) are over all documents, by hash, as logarithms.
 
-    The tables have a fixed size, so they can be sent to every task. Collisions
-    only blur the order of the n-grams; the join is right under any order.
+    The words' values add up to the frequency that an n-gram has by chance. An
+    n-gram's own counter says more only if it stands out from the counters that
+    unrelated n-grams fill. The tables have a fixed size, so they can be sent to
+    every task. Collisions only blur the order; the join is right under any.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,29 +62,28 @@ def frequency_tables(docs: DataFrame, n: int) -> np.ndarray:
         yield from blocks_of(totals)
 
     totals = total_table(docs.select("text").mapInArrow(count, SCHEMA), (2, COUNTERS))
-    return np.minimum(totals, np.iinfo(np.int32).max).astype(np.int32)
+    words, usual = max(totals[0].sum(), 2), totals[1].mean()
+    chance = np.log2(np.maximum(totals[0], 1) / words) + np.log2(words) / n
+    copied = np.where(totals[1] > usual + 4 * np.sqrt(usual) + 4, np.log2(np.maximum(totals[1], 1)), -64)
+    return np.stack((chance, copied)).astype(np.float32)
 
 
-def _order_keys(words: np.ndarray, grams: np.ndarray, n: int, counts: np.ndarray) -> np.ndarray:
-    """Keys of the distinct n-grams, rarest first.
-
-    An n-gram is at most as frequent as its rarest word, and as the counter it
-    falls on. The smaller of both, on a logarithmic scale, fills the top 11 bits.
-    """
-    often = counts[1][_slots(grams)]
-    by_word = counts[0][_slots(words)]
+def _order_keys(words: np.ndarray, grams: np.ndarray, n: int, logs: np.ndarray) -> np.ndarray:
+    """Keys of the distinct n-grams, rarest first: the top 11 bits hold the logarithm of an n-gram's frequency."""
+    by_word = logs[0][_slots(words)]
+    expected = np.zeros(len(grams), np.float32)
     for j in range(min(n, len(words))):
-        often = np.minimum(often, by_word[j : j + len(grams)])
-    rank = (np.log2(np.maximum(often, 1)) * 64).astype(np.uint64)
-    return ta.distinct((rank << np.uint64(53)) | (grams >> np.uint64(11)))
+        expected += by_word[j : j + len(grams)]
+    often = np.clip((np.maximum(expected, logs[1][_slots(grams)]) + 64) * 16, 0, 2047).astype(np.uint64)
+    return ta.distinct((often << np.uint64(53)) | (grams >> np.uint64(11)))
 
 
 SUMMARY = "doc_id long, n_shingles long, sum1 long, sum2 long, prefix array<long>, spread binary"
 
 
-def summarise(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> DataFrame:
+def summarise(docs: DataFrame, n: int, percent: int, logs: np.ndarray) -> DataFrame:
     """Per row: set size, two hashes of the whole set, its rarest-first prefix and the sizes of 64 parts of the set."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(logs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +162,7 @@ def verify(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = spread(settle(wanted))
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, codes binary")
     left = sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("y"))
@@ -178,8 +180,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     without doc_id links with nothing and gets a null component_id.
     """
     docs = ids_and_texts(docs)
-    counts = frequency_tables(docs, n)
-    rows = settle(summarise(docs, n, percent, counts))
+    rows = settle(summarise(docs, n, percent, frequency_tables(docs, n)))
 
     known = rows.where("doc_id is not null and n_shingles > 0")
     same = ["sum1", "sum2", "n_shingles"]

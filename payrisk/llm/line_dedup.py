@@ -1,6 +1,6 @@
 """Remove lines that repeat an earlier line exactly or with one word changed.
 
-Lines are compared by words. Two lines are one edit apart when one word is
+Lines are compared by words, which single spaces divide. Two lines are one edit apart when one word is
 replaced, added or missing. Each line emits a hash for every way to leave out
 one word; lines that are one edit apart share such a hash, or one line's hash
 equals the other's whole. Per hash only the earliest line is aggregated, so a
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.frames import read_table, settle, spare_name
+from payrisk.llm.frames import BROADCAST_ROWS, read_table, settle, spare_name, spread
 
 MIN_WORDS = 5
 LINE = ["line1", "line2"]
@@ -24,20 +24,18 @@ def _row_key(docs: DataFrame) -> list[Column]:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, key, line_no (from 0), words and the line's 128-bit hash, for lines of min_words or more."""
+    """doc_id, key, line_no (from 0), line, n (words, divided by single spaces) and the line's 128-bit hash."""
     rows = docs.select(*_row_key(docs), F.posexplode(F.split(docs["text"].cast("string"), "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("words", F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    rows = rows.where(F.size("words") >= min_words)
-    return rows.select("doc_id", "key", "line_no", "words", F.xxhash64("words").alias("line1"), F.xxhash64(F.lit(1), "words").alias("line2"))
+    rows = rows.withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    return rows.where(F.col("n") >= min_words).select("*", F.xxhash64("line").alias("line1"), F.xxhash64(F.lit(1), "line").alias("line2"))
 
 
-def _halves(words: Column) -> Column:
+def _halves(line: Column, n: Column) -> Column:
     """Hashes of the first and the last half of a line; lines one edit apart share at least one."""
-    n = F.size(words)
     hashes = []
     for length in (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")):
-        hashes.append(F.xxhash64(F.lit(0), length, F.slice(words, F.lit(1), length)))
-        hashes.append(F.xxhash64(F.lit(1), length, F.slice(words, n - length + 1, length)))
+        hashes.append(F.xxhash64(F.lit(0), length, F.call_function("substring_index", line, F.lit(" "), length)))
+        hashes.append(F.xxhash64(F.lit(1), length, F.call_function("substring_index", line, F.lit(" "), -length)))
     return F.array_distinct(F.array(*hashes))
 
 
@@ -100,7 +98,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     whether that one stays or not. Lines with fewer than min_words words stay.
     """
     rows = _lines(docs, min_words)
-    marks = settle(rows.select("doc_id", "key", "line_no", *LINE, _halves(F.col("words")).alias("halves")))
+    marks = settle(rows.select("doc_id", "key", "line_no", *LINE, _halves(F.col("line"), F.col("n")).alias("halves")))
     place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "key", "line_no", *LINE)
     lines = marks.groupBy(*LINE).agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("halves").alias("halves"))
     lines = settle(lines)
@@ -109,12 +107,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     common = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     likely = halves.join(common, "half", "left_semi").select(*LINE).distinct().join(lines.select(*LINE, "first"), LINE)
     here = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "key", "line_no", *LINE)
-    texts = rows.select(here.alias("first"), "words").join(likely, "first").dropDuplicates(LINE)
+    likely = spread(settle(likely))
+    texts = rows.select(here.alias("first"), F.split("line", " ").alias("words")).join(likely, "first").dropDuplicates(LINE)
     near = near_copies(settle(texts)).withColumn("near", F.lit(True))
 
     judged = lines.join(near, LINE, "left").where("times > 1 or near").select(*LINE, "first", "near")
+    judged = spread(settle(judged))
     gone = marks.drop("halves").join(judged, LINE).where(F.col("near") | (place != F.col("first")))
-    return gone.groupBy("doc_id", "key").agg(F.collect_set("line_no").alias("gone"))
+    return settle(gone.groupBy("doc_id", "key").agg(F.collect_set("line_no").alias("gone")))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -124,7 +124,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     null. Rows that agree in doc_id and text count as one document. All other
     columns are returned as they are.
     """
-    gone = repeated_lines(docs, min_words)
+    gone = spread(repeated_lines(docs, min_words), "size(gone)", 4 * BROADCAST_ROWS)
     hidden = spare_name(docs, "gone_lines")
     gone = gone.withColumnRenamed("gone", hidden)
     doc_id, key = _row_key(docs)

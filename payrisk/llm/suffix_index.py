@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
-from payrisk.llm.frames import read_table, settle
+from payrisk.llm.frames import BROADCAST_ROWS, read_table, settle, spread
 
 LENGTH = 100
 ANCHOR = 40
+REMEMBERED = 1 << 22
 LAST_ID = (1 << 63) - 1
 # A place packs 20 bits that tell texts with one doc_id apart, 36 bits of start and 7 bits of length.
 START_BITS, SIZE_BITS = 36, 7
@@ -39,6 +40,9 @@ class SuffixLevels:
     def __init__(self) -> None:
         self.levels: list[list[np.ndarray]] = []
 
+    def size(self) -> int:
+        return sum(len(columns[0]) for columns in self.levels)
+
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Level and index of each code, level -1 if it is new."""
         level, index = np.full(len(codes), -1), np.zeros(len(codes), np.int64)
@@ -64,7 +68,7 @@ FOUND = "doc long, place long, whole boolean"
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (code, run, doc, place) in document order to repeats: whole, or to be looked up string by string."""
-    index = SuffixLevels()
+    index, contents = SuffixLevels(), SuffixLevels()
     for batch in batches:
         code, run, doc, place = (batch.column(i).to_numpy() for i in range(4))
         order = np.argsort(code, kind="stable")
@@ -86,8 +90,18 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns[4][at[(level == number) & newly]] = True
         first = np.zeros(len(code), bool)
         first[begins[fresh]] = True
-        whole = ~mixed[group] & ~first
-        apart = mixed[group] & ~first
+        whole = same & ~first
+        apart = np.flatnonzero(~same)
+        if len(apart):
+            # Runs in other surroundings may equal each other; what is not remembered is looked up by its strings.
+            _, firsts = np.unique(run[apart], return_index=True)
+            again = contents.find(run[apart])[0] >= 0
+            fresh_runs = firsts[~again[firsts]]
+            if contents.size() < REMEMBERED:
+                contents.add([run[apart[fresh_runs]]])
+                again |= ~np.isin(np.arange(len(apart)), firsts)
+            whole[apart[again]] = True
+            apart = apart[~again]
         docs = np.concatenate((doc[whole], doc[apart], known[1][newly]))
         places = np.concatenate((place[whole], place[apart], known[2][newly]))
         flags = np.arange(len(docs)) < whole.sum()
@@ -203,14 +217,16 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), doc.alias("doc"), tie.alias("tie"), F.md5(text.cast("binary")).alias("digest"), text.alias("text"))
     copies = rows.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     later = settle(rows.select("doc", "digest").join(copies, "digest").where("doc > first").select("doc", "digest").distinct())
-    rows = rows.join(later.withColumn("copy", F.lit(True)), ["doc", "digest"], "left")
+    rows = rows.join(spread(later).withColumn("copy", F.lit(True)), ["doc", "digest"], "left")
 
     texts = rows.where("copy is null").select("doc", "tie", "text")
     found = settle(_in_order(texts.mapInArrow(_suffixes, "code long, run long, doc long, place long")))
     unclear = found.where("not whole").groupBy("doc", _tie(F.col("place")).alias("tie")).agg(F.collect_set("place").alias("places"))
+    unclear = spread(settle(unclear), "size(places)", 4 * BROADCAST_ROWS)
     strings = texts.join(unclear, ["doc", "tie"]).mapInArrow(_strings, "code long, run long, doc long, place long")
     gone = found.where("whole").select("doc", "place").union(_in_order(strings).select("doc", "place"))
     gone = gone.groupBy("doc", _tie(F.col("place")).alias("tie")).agg(F.collect_list("place").alias("places"))
+    gone = spread(settle(gone), "size(places)", 4 * BROADCAST_ROWS)
     return rows.join(gone, ["doc", "tie"], "left").select("doc_id", "text", "copy", "places").mapInArrow(_cut, KEPT)
 
 
