@@ -69,8 +69,15 @@ FOUND = "doc long, place long, whole boolean"
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (code, run, doc, place) in document order to repeats: whole, or to be looked up string by string."""
     index, contents = SuffixLevels(), SuffixLevels()
+    last = (None, None)
     for batch in batches:
         code, run, doc, place = (batch.column(i).to_numpy() for i in range(4))
+        if not len(code):
+            continue
+        # Repeated rows of one document stand next to each other and count once.
+        own = np.concatenate(([(doc[0], place[0]) != last], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])))
+        last = (doc[-1], place[-1])
+        code, run, doc, place = code[own], run[own], doc[own], place[own]
         order = np.argsort(code, kind="stable")
         code, run, doc, place = code[order], run[order], doc[order], place[order]
         begins = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1]))) if len(code) else np.zeros(0, np.int64)
