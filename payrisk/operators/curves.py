@@ -122,7 +122,7 @@ def roc_curve(curve: DataFrame, group: str = "ModelVersion") -> DataFrame:
 
 def summary(curve: DataFrame, group: str = "ModelVersion") -> DataFrame:
     """Per group: rows, positives, negatives, ROC-AUC (ties half) and step-wise average precision."""
-    auc_terms = F.col("neg") * (F.lit(2) * F.col("tp") - F.col("pos"))
+    auc_terms = F.col("neg").cast("decimal(19,0)") * (F.lit(2) * F.col("tp") - F.col("pos")).cast("decimal(18,0)")
     ap_terms = F.col("pos").cast("double") * F.col("tp").cast("double") / (F.col("tp") + F.col("fp")).cast("double")
     agg = curve.groupBy(group).agg(
         F.sum(F.col("pos") + F.col("neg")).cast("long").alias("rows"),

@@ -21,7 +21,7 @@ from payrisk.operators.history import amount_units
 from payrisk.operators.profile import ledger_history
 from payrisk.session import join_path, work_dir
 from payrisk.sources.tables import LEDGER_SCHEMA
-from payrisk.streaming.common import batch_path, file_stream, read_batches, run_to_end, write_batch
+from payrisk.streaming.common import batch_path, read_batches, run_to_end, table_stream, write_batch
 
 STATE_SCHEMA = StructType(
     [
@@ -103,4 +103,4 @@ def upsert_stream(spark: SparkSession, source: DataFrame, out: str, cutoff: dt.d
 
 def stream_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_profile")
-    return upsert_stream(spark, file_stream(spark, tables_dir, "bank_transactions.parquet", LEDGER_SCHEMA), out)
+    return upsert_stream(spark, table_stream(spark, tables_dir, "bank_transactions", LEDGER_SCHEMA), out)
