@@ -130,8 +130,13 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     doc_id, key = _row_key(docs)
     joined = docs.join(gone, doc_id.eqNullSafe(gone["doc_id"]) & (key == gone["key"]), "left")
     lines = F.split(docs["text"].cast("string"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone[hidden])
-    text = F.when(gone[hidden].isNull(), docs["text"]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+
+    def kept(own: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), gone[hidden])
+        return F.array_join(F.transform(places, lambda i: F.get(own, i)), "\n")
+
+    # The one-element array binds the split lines to a variable; a plain expression is split again for every line.
+    text = F.when(gone[hidden].isNull(), docs["text"]).otherwise(F.get(F.transform(F.array(lines), kept), F.lit(0)))
     columns = []
     for name in docs.columns:
         column = docs[name]
