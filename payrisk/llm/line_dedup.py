@@ -73,6 +73,9 @@ def near_copies(lines: DataFrame) -> DataFrame:
     occurrence, with line1 and line2 as its last fields) and words.
     """
     variants = settle(_variants(lines))
+    # Nearly all variants occur once; only the others go on to the shuffles with whole rows.
+    common = variants.groupBy("variant").agg(F.count("*").alias("times")).where("times > 1").select("variant")
+    variants = settle(variants.join(spread(settle(common)), "variant", "left_semi"))
     best = variants.groupBy("variant", "gap").agg(F.min("first").alias("earliest"))
     # A replaced word: both lines lack the word at the same place.
     swapped = variants.where("gap >= 0").join(best, ["variant", "gap"]).withColumn("other_gap", F.col("gap"))
