@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
@@ -187,13 +187,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     classes = settle(known.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("spread").alias("spread")))
 
     entries = classes.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
-    around = Window.partitionBy("token")
-    shared = settle(
-        entries.withColumn("many", F.count("*").over(around))
-        .withColumn("hub", F.min(F.struct("pos", "n", "doc_id")).over(around))
-        .where("many > 1")
-        .drop("many")
-    )
+    # Most n-grams occur once; only the others go on to the shuffles with whole rows.
+    common = entries.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
+    entries = settle(entries.join(spread(settle(common)), "token", "left_semi"))
+    hubs = entries.groupBy("token").agg(F.min(F.struct("pos", "n", "doc_id")).alias("hub"))
+    shared = settle(entries.join(hubs, "token"))
     near = _may_link(percent, F.col("n"), F.col("pos"), F.col("hub.n"), F.col("hub.pos"))
     first = shared.where(near & (F.col("doc_id") != F.col("hub.doc_id")))
     first = first.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
