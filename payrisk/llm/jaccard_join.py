@@ -15,6 +15,7 @@ components are those of the complete set of links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,63 +28,110 @@ from payrisk.llm.frames import ids_and_texts, read_table, settle, spread
 from payrisk.llm.table_sums import SCHEMA, blocks_of, total_table
 
 COUNTERS = 1 << 20
+REPEATED = 1 << 20
+GRAM_SHIFT = np.uint64(24)
 SPREAD = 64
 
 
-def _sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: its words' hashes, its n-grams' hashes in text order, and how many words each n-gram has."""
+def _texts(part: ta.Slice, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text of a slice: its words' hashes and its n-grams' hashes, in text order."""
+    found = ta.words(part)
+    codes = ta.word_hashes(part, found)
+    grams = ta.gram_hashes(codes, n)
+    for a, b in zip(found.cuts[:-1].tolist(), found.cuts[1:].tolist()):
+        yield codes[a:b], grams[a : b - n + 1] if b - a >= n else ta.gram_hashes(codes[a:b], max(1, b - a))
+
+
+def _sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for part in ta.slices(column, lower=True):
-        found = ta.words(part)
-        codes = ta.word_hashes(part, found)
-        grams = ta.gram_hashes(codes, n)
-        for a, b in zip(found.cuts[:-1].tolist(), found.cuts[1:].tolist()):
-            yield codes[a:b], grams[a : b - n + 1] if b - a >= n else ta.gram_hashes(codes[a:b], max(1, b - a))
+        yield from _texts(part, n)
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
-def frequency_tables(docs: DataFrame, n: int) -> np.ndarray:
-    """How frequent words (row 0) and n-grams (row 1) are over all documents, by hash, as logarithms.
+@dataclass
+class Frequencies:
+    """What orders n-grams from rare to frequent: logarithms of frequencies, small enough for every task."""
 
-    The words' values add up to the frequency that an n-gram has by chance. An
-    n-gram's own counter says more only if it stands out from the counters that
-    unrelated n-grams fill. The tables have a fixed size, so they can be sent to
-    every task. Collisions only blur the order; the join is right under any.
-    """
+    words: np.ndarray
+    repeated: np.ndarray
+    times: np.ndarray
+
+    def of(self, words: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
+        """By chance, from a text's words, or as counted where an n-gram is known to repeat."""
+        by_word = self.words[_slots(words)]
+        often = np.zeros(len(grams), np.float32)
+        for j in range(min(n, len(words))):
+            often += by_word[j : j + len(grams)]
+        if len(self.repeated):
+            codes = (grams >> GRAM_SHIFT).view(np.int64)
+            at = np.minimum(np.searchsorted(self.repeated, codes), len(self.repeated) - 1)
+            often = np.where(self.repeated[at] == codes, np.maximum(often, self.times[at]), often)
+        return often
+
+
+def word_frequencies(docs: DataFrame, n: int) -> np.ndarray:
+    """Logarithms by word hash, over all documents; those of an n-gram's words add up to its frequency by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, COUNTERS), dtype=np.int64)
+        totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for words, grams in _sets(batch.column(0), n):
-                np.add.at(totals[0], _slots(words), 1)
-                np.add.at(totals[1], _slots(grams), 1)
+            for part in ta.slices(batch.column(0), lower=True):
+                np.add.at(totals, _slots(ta.word_hashes(part, ta.words(part))), 1)
         yield from blocks_of(totals)
 
-    totals = total_table(docs.select("text").mapInArrow(count, SCHEMA), (2, COUNTERS))
-    words, usual = max(totals[0].sum(), 2), totals[1].mean()
-    chance = np.log2(np.maximum(totals[0], 1) / words) + np.log2(words) / n
-    copied = np.where(totals[1] > usual + 4 * np.sqrt(usual) + 4, np.log2(np.maximum(totals[1], 1)), -64)
-    return np.stack((chance, copied)).astype(np.float32)
+    totals = total_table(docs.select("text").mapInArrow(count, SCHEMA), (COUNTERS,))
+    words = max(totals.sum(), 2)
+    return (np.log2(np.maximum(totals, 1) / words) + np.log2(words) / n).astype(np.float32)
 
 
-def _order_keys(words: np.ndarray, grams: np.ndarray, n: int, logs: np.ndarray) -> np.ndarray:
+def repeated_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes, in rising order, and logarithms of the counts of the most frequent n-grams over all documents.
+
+    All n-grams are counted. At most REPEATED of them are returned: those that
+    occur at least 2^k times, for the smallest k that leaves few enough.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch.column(0), lower=True):
+                codes = np.sort(np.concatenate([grams for _, grams in _texts(part, n)]) >> GRAM_SHIFT)
+                if len(codes):
+                    cuts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1], [True])))
+                    yield pa.RecordBatch.from_arrays([pa.array(codes[cuts[:-1]].view(np.int64)), pa.array(np.diff(cuts))], names=["code", "times"])
+
+    counts = docs.select("text").mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
+    counts = settle(counts.where(F.col("times") >= 4).withColumn("power", F.floor(F.log2("times"))))
+    sizes = {row["power"]: row["count"] for row in counts.groupBy("power").count().collect()}
+    least, total = max(sizes, default=0) + 1, 0
+    while sizes.get(least - 1, 0) + total <= REPEATED and least > 2:
+        least -= 1
+        total += sizes.get(least, 0)
+    found = counts.where(F.col("power") >= least).select("code", "times").toArrow()
+    codes, times = (found[c].to_numpy() for c in ("code", "times"))
+    order = np.argsort(codes)
+    return codes[order], np.log2(np.maximum(times[order], 1)).astype(np.float32)
+
+
+def frequencies(docs: DataFrame, n: int) -> Frequencies:
+    """Frequencies over all documents. Colliding hashes only blur the order; the join is right under any."""
+    return Frequencies(word_frequencies(docs, n), *repeated_grams(docs, n))
+
+
+def _order_keys(words: np.ndarray, grams: np.ndarray, n: int, known: Frequencies) -> np.ndarray:
     """Keys of the distinct n-grams, rarest first: the top 11 bits hold the logarithm of an n-gram's frequency."""
-    by_word = logs[0][_slots(words)]
-    expected = np.zeros(len(grams), np.float32)
-    for j in range(min(n, len(words))):
-        expected += by_word[j : j + len(grams)]
-    often = np.clip((np.maximum(expected, logs[1][_slots(grams)]) + 64) * 16, 0, 2047).astype(np.uint64)
+    often = np.clip((known.of(words, grams, n) + 64) * 16, 0, 2047).astype(np.uint64)
     return ta.distinct((often << np.uint64(53)) | (grams >> np.uint64(11)))
 
 
 SUMMARY = "doc_id long, n_shingles long, sum1 long, sum2 long, prefix array<long>, spread binary"
 
 
-def summarise(docs: DataFrame, n: int, percent: int, logs: np.ndarray) -> DataFrame:
+def summarise(docs: DataFrame, n: int, percent: int, known: Frequencies) -> DataFrame:
     """Per row: set size, two hashes of the whole set, its rarest-first prefix and the sizes of 64 parts of the set."""
-    shared = docs.sparkSession.sparkContext.broadcast(logs)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     without doc_id links with nothing and gets a null component_id.
     """
     docs = ids_and_texts(docs)
-    rows = settle(summarise(docs, n, percent, frequency_tables(docs, n)))
+    rows = settle(summarise(docs, n, percent, frequencies(docs, n)))
 
     known = rows.where("doc_id is not null and n_shingles > 0")
     same = ["sum1", "sum2", "n_shingles"]
