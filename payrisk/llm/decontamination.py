@@ -1,17 +1,17 @@
 """Find benchmark items in documents, re-parameterised ones included.
 
 Numbers, names and units are replaced by typed placeholders. Windows of the
-resulting templates are joined by hash; a match counts only if every value of
-the item is replaced by one value of the document throughout.
+resulting templates are joined by hash; a window counts if each of its values is
+the item's own or the one that mostly stands for it in that copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
@@ -119,11 +119,44 @@ def _row_key(docs: DataFrame) -> list:
     return [docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["doc_id"], text).alias("key")]
 
 
+def _fitting(placed: Column) -> Column:
+    """The windows of one placing whose values agree with it, each with whether values were changed.
+
+    placed has structs of window and pairs (mine: the item's value, theirs: the
+    document's). A value fits if it is unchanged or the item value's most
+    frequent replacement; several values of the item may become the same one.
+    """
+
+    def agreed(pairs: Column) -> Column:
+        def counted(kind: Column) -> Column:
+            return F.struct(kind["mine"].alias("mine"), F.size(F.filter(pairs, lambda p: p == kind)).alias("times"), kind["theirs"].alias("theirs"))
+
+        def usual(kinds: Column) -> Column:
+            return F.filter(kinds, lambda k: ~F.exists(kinds, lambda o: (o["mine"] == k["mine"]) & (o > k)))
+
+        kinds = F.transform(F.array_distinct(pairs), counted)
+        return F.transform(_bound(kinds, usual), lambda k: F.struct(k["mine"].alias("mine"), k["theirs"].alias("theirs")))
+
+    def changed(pairs: Column) -> Column:
+        return F.filter(pairs, lambda p: p["mine"] != p["theirs"])
+
+    def kept(usual: Column) -> Column:
+        fits = F.filter(placed, lambda w: F.forall(changed(w["pairs"]), lambda p: F.array_contains(usual, p)))
+        return F.transform(fits, lambda w: F.struct(w["window"].alias("window"), (F.size(changed(w["pairs"])) > 0).alias("changed")))
+
+    return _bound(_bound(changed(F.flatten(placed["pairs"])), agreed), kept)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once; a plain expression is computed again for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """doc_id, key, item_id, share (of the item's windows found), changed_values (another number, name or unit stands in it).
+    """doc_id, key, item_id, share (of the item's windows found), changed_values (another number, name or unit stands in its fullest copy).
 
     A pair is listed when at least min_share of the item's windows occur in the
-    document with consistent values. Null texts, rows without item_id and items
+    document with values that agree within one copy. Null texts, rows without item_id and items
     shorter than one window are never found. key tells rows with one doc_id
     apart. A fixed-size bit table of the items' windows spares the shuffle
     almost all windows of the documents; the join itself decides.
@@ -139,14 +172,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     found = _windows(texts, "doc_id long, key long", bits).join(items, "window")
     values = F.zip_with("item_slots", "slots", lambda x, y: F.struct(x.alias("mine"), y.alias("theirs")))
     # One placing of the item in the document is one distance between their window positions.
-    found = found.groupBy("doc_id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("window").alias("seen"), F.array_distinct(F.flatten(F.collect_set(values))).alias("pairs")
-    )
-    sides = [F.size(F.array_distinct(F.col("pairs").getField(side))) for side in ("mine", "theirs")]
-    found = found.where((sides[0] == F.size("pairs")) & (sides[1] == F.size("pairs")))
-    changed = F.exists("pairs", lambda p: p["mine"] != p["theirs"])
+    placing = found.groupBy("doc_id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    found = placing.agg(F.collect_set(F.struct("window", values.alias("pairs"))).alias("placed"))
+    found = found.select("doc_id", "key", "item_id", _fitting(F.col("placed")).alias("fitting"))
+    best = F.max(F.struct(F.size("fitting"), F.forall("fitting", lambda w: ~w["changed"]).alias("same")))
     found = found.groupBy("doc_id", "key", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"), F.min(changed).alias("changed_values")
+        F.size(F.array_distinct(F.flatten(F.collect_set("fitting.window")))).alias("seen"), (~best["same"]).alias("changed_values")
     )
     share = F.col("seen") / F.col("windows")
     return found.join(sizes, "item_id").where(share >= min_share).select("doc_id", "key", "item_id", share.alias("share"), "changed_values")

@@ -162,10 +162,14 @@ def test_changed_numbers_and_names_do_not_hide_a_question(spark):
     other = item.replace("Anna", "Peter").replace("12", "47").replace("3", "5")
     mixed_up = item.replace("12", "47", 1).replace("3", "5")
     docs = [(1, "So it goes. " + other), (2, "Nothing of that kind is in this text, which goes on for quite a while."), (3, item), (4, None), (5, mixed_up)]
+    docs.append((6, item.replace("12", "4").replace("3", "4")))
+    numbers = iter("31 32 33 34 35 36 37 38".split())
+    series = "they gave 5 to him and 5 to her then 5 to us and 5 to them then 5 went to you and 5 to me"
+    docs.append((9, " ".join(next(numbers) if w == "5" else w for w in series.split())))
     leaks = decontamination.benchmark_leaks(
-        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, None), (9, series)], "item_id long, text string")
     )
-    assert {(r["doc_id"], r["item_id"], r["changed_values"]) for r in leaks.collect()} == {(1, 7, True), (3, 7, False)}
+    assert {(r["doc_id"], r["item_id"], r["changed_values"]) for r in leaks.collect()} == {(1, 7, True), (3, 7, False), (5, 7, True), (6, 7, True)}
 
 
 def test_quality_models_tell_held_out_texts_apart(spark):
