@@ -2,7 +2,9 @@
 
 Numbers, names and units are replaced by typed placeholders. Windows of the
 resulting templates are joined by hash; a window counts if each of its values is
-the item's own or the one that mostly stands for it in that copy.
+the item's own or the one that mostly stands for it in that copy. Windows of the
+plain words, whatever their case, are joined in the same way, so that copies in
+capitals or small letters and items made of numbers or names are found too.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,23 @@ _DIGIT, _UPPER = _table(b"0123456789"), _table(bytes(range(65, 91)))
 _EDGE, _STOP = _table(b".,;:!?\"'()[]"), _table(b".!?:")
 
 
+def _trimmed(part: ta.Slice, found: ta.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends without the punctuation around it."""
+    start, end = found.start.copy(), found.end.copy()
+    for _ in range(2):
+        end -= (end - start > 1) & _EDGE[part.data[end - 1]]
+        start += (end - start > 1) & _EDGE[part.data[start]]
+    return start, end
+
+
+def plain_words(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each text: the hashes of its words in lower case, without the punctuation at both ends."""
+    for part in ta.slices(pc.utf8_lower(column)):
+        found = ta.words(part)
+        codes = ta.span_hashes(ta.prefix_hashes(part.data), *_trimmed(part, found))
+        yield from (codes[a:b] for a, b in zip(found.cuts[:-1], found.cuts[1:]))
+
+
 def _hash_words(texts: list[str]) -> np.ndarray:
     part = next(ta.slices(pa.array(texts), limit=1 << 62))
     return ta.word_hashes(part, ta.words(part))
@@ -57,10 +77,7 @@ def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if not len(found.start):
             yield from ((np.zeros(0, np.uint64), np.zeros(0, np.uint64)) for _ in range(part.first, part.last))
             continue
-        start, end = found.start.copy(), found.end.copy()
-        for _ in range(2):
-            end -= (end - start > 1) & _EDGE[part.data[end - 1]]
-            start += (end - start > 1) & _EDGE[part.data[start]]
+        start, end = _trimmed(part, found)
         running = ta.prefix_hashes(ta.lower_bytes(part.data))
         codes = ta.span_hashes(running, start, end)
         digits = np.concatenate(([0], np.cumsum(_DIGIT[part.data])))
@@ -80,38 +97,68 @@ def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield tokens[a:b][kept], codes[a:b][kept]
 
 
-def _windows(texts: DataFrame, key: str, bits: np.ndarray | None) -> DataFrame:
-    """(key columns, window, at, slots): hashed template windows with at least half of their tokens literal.
+def _template_windows(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows, and which have at least half of their tokens, and half a full window, literal."""
+    filled = np.concatenate(([0], np.cumsum(tokens <= UNIT)))
+    held = filled[length:] - filled[:-length]
+    return ta.gram_hashes(tokens, length), (2 * held <= length) & (2 * (length - held) >= WINDOW)
 
-    slots are the hashes of the replaced words. With bits, only windows whose
-    bit is set are returned.
+
+def _windows(texts: DataFrame, key: str, known: tuple[np.ndarray, list[int], list[int]] | None = None) -> DataFrame:
+    """(key columns, window, length, at, slots): hashed windows of the templates and of the plain words.
+
+    slots are the hashes of the words replaced in a template window. Windows of
+    plain words have no slots and no place, and each is listed once per text. A
+    text shorter than a window is one window. With known (a bit table, and the
+    lengths of template and plain windows), windows of those lengths are
+    returned if their bit is set.
     """
-    shared = None if bits is None else texts.sparkSession.sparkContext.broadcast(bits)
+    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, template_lengths, plain_lengths = (None, None, None) if shared is None else shared.value
+
+        def likely(windows: np.ndarray) -> np.ndarray:
+            return np.ones(len(windows), bool) if bits is None else bits[(windows % np.uint64(FILTER_BITS)).astype(np.int64)]
+
         for batch in batches:
-            rows, hashes, places, slots = [], [], [], []
-            for row, (tokens, codes) in enumerate(templates(batch.column(batch.num_columns - 1))):
-                if len(tokens) < WINDOW:
-                    continue
-                held = tokens <= UNIT
-                windows = ta.gram_hashes(tokens, WINDOW)
-                filled = np.concatenate(([0], np.cumsum(held)))
-                good = 2 * (filled[WINDOW:] - filled[:-WINDOW]) <= WINDOW
-                if shared is not None:
-                    good &= shared.value[(windows % np.uint64(FILTER_BITS)).astype(np.int64)]
-                for i in np.flatnonzero(good).tolist():
-                    rows.append(row)
-                    hashes.append(windows[i])
-                    places.append(i)
-                    slots.append(codes[i : i + WINDOW][held[i : i + WINDOW]].view(np.int64).tolist())
-            keys = pa.Table.from_batches([batch]).take(pa.array(rows, pa.int64())).drop_columns(["text"]).combine_chunks()
-            new = [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.int64()))]
+            rows, hashes, sizes, places, slots = [], [], [], [], []
+            column = batch.column(batch.num_columns - 1)
+            for row, ((tokens, codes), plain) in enumerate(zip(templates(column), plain_words(column))):
+                for length in template_lengths if bits is not None else [min(len(tokens), WINDOW)]:
+                    if not 0 < length <= len(tokens):
+                        continue
+                    windows, good = _template_windows(tokens, length)
+                    held = tokens <= UNIT
+                    for i in np.flatnonzero(good & likely(windows)).tolist():
+                        rows.append(row)
+                        hashes.append(windows[i])
+                        sizes.append(length)
+                        places.append(i)
+                        slots.append(codes[i : i + length][held[i : i + length]].view(np.int64).tolist())
+                for length in plain_lengths if bits is not None else [min(len(plain), WINDOW)]:
+                    if not 0 < length <= len(plain):
+                        continue
+                    # Inverted, so that they never meet the windows of templates.
+                    windows = ~ta.gram_hashes(plain, length)
+                    windows = ta.distinct(windows[likely(windows)])
+                    rows += [row] * len(windows)
+                    hashes += windows.tolist()
+                    sizes += [length] * len(windows)
+                    places += [None] * len(windows)
+                    slots += [None] * len(windows)
             if rows:
+                keys = pa.Table.from_batches([batch]).take(pa.array(rows, pa.int64())).drop_columns(["text"]).combine_chunks()
+                new = [
+                    pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                    pa.array(sizes, pa.int32()),
+                    pa.array(places, pa.int64()),
+                    pa.array(slots, pa.list_(pa.int64())),
+                ]
                 columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in keys.columns]
-                yield pa.RecordBatch.from_arrays([*columns, *new], names=[*keys.column_names, "window", "at", "slots"])
+                yield pa.RecordBatch.from_arrays([*columns, *new], names=[*keys.column_names, "window", "length", "at", "slots"])
 
-    return texts.mapInArrow(run, f"{key}, window long, at long, slots array<long>")
+    return texts.mapInArrow(run, f"{key}, window long, length int, at long, slots array<long>")
 
 
 def _row_key(docs: DataFrame) -> list:
@@ -155,32 +202,42 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """doc_id, key, item_id, share (of the item's windows found), changed_values (another number, name or unit stands in its fullest copy).
 
-    A pair is listed when at least min_share of the item's windows occur in the
-    document with values that agree within one copy. Null texts, rows without item_id and items
-    shorter than one window are never found. key tells rows with one doc_id
-    apart. A fixed-size bit table of the items' windows spares the shuffle
-    almost all windows of the documents; the join itself decides.
+    A pair is listed when at least min_share of the item's template windows, with
+    values that agree within one copy, or of its windows of plain words occur in
+    the document; share is the greater of the two. An item shorter than a window
+    is found as a whole. Null texts, items without words and rows without item_id
+    are never found. key tells rows with one doc_id apart. A fixed-size bit table
+    of the items' windows spares the shuffle almost all windows of the documents;
+    the join itself decides.
     """
     items = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), benchmark["text"].cast("string").alias("text"))
     items = items.where("item_id is not null and text is not null").distinct()
-    items = _windows(items, "item_id long", None).withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
+    items = _windows(items, "item_id long").withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
+    plain = F.col("item_at").isNull().alias("plain")
     bits = np.zeros(FILTER_BITS, bool)
-    for row in items.select(F.pmod("window", F.lit(FILTER_BITS)).alias("bit")).distinct().toLocalIterator():
+    for row in items.select(F.pmod(F.col("window"), F.lit(FILTER_BITS)).alias("bit")).distinct().toLocalIterator():
         bits[row["bit"]] = True
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    lengths = sorted((r["length"], r["plain"]) for r in items.select("length", plain).distinct().collect())
+    known = (bits, [n for n, is_plain in lengths if not is_plain], [n for n, is_plain in lengths if is_plain])
+    items = items.drop("length")
+    sizes = items.groupBy("item_id", plain).agg(F.count_distinct("window").alias("windows"))
     texts = docs.select(*_row_key(docs), docs["text"].cast("string").alias("text")).where("text is not null")
-    found = _windows(texts, "doc_id long, key long", bits).join(items, "window")
+    found = _windows(texts, "doc_id long, key long", known).drop("length").join(items, "window")
     values = F.zip_with("item_slots", "slots", lambda x, y: F.struct(x.alias("mine"), y.alias("theirs")))
+    values = F.coalesce(values, F.array().cast("array<struct<mine:bigint,theirs:bigint>>"))
     # One placing of the item in the document is one distance between their window positions.
-    placing = found.groupBy("doc_id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    placing = found.groupBy("doc_id", "key", "item_id", plain, (F.col("at") - F.col("item_at")).alias("shift"))
     found = placing.agg(F.collect_set(F.struct("window", values.alias("pairs"))).alias("placed"))
-    found = found.select("doc_id", "key", "item_id", _fitting(F.col("placed")).alias("fitting"))
+    found = found.select("doc_id", "key", "item_id", "plain", _fitting(F.col("placed")).alias("fitting"))
     best = F.max(F.struct(F.size("fitting"), F.forall("fitting", lambda w: ~w["changed"]).alias("same")))
-    found = found.groupBy("doc_id", "key", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("fitting.window")))).alias("seen"), (~best["same"]).alias("changed_values")
+    found = found.groupBy("doc_id", "key", "item_id", "plain").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("fitting.window")))).alias("seen"), best["same"].alias("same")
     )
-    share = F.col("seen") / F.col("windows")
-    return found.join(sizes, "item_id").where(share >= min_share).select("doc_id", "key", "item_id", share.alias("share"), "changed_values")
+    share = (F.col("seen") / F.col("windows")).alias("share")
+    found = found.join(sizes, ["item_id", "plain"]).select("doc_id", "key", "item_id", share, "same")
+    # Of equal shares the unchanged copy is named.
+    found = found.groupBy("doc_id", "key", "item_id").agg(F.max(F.struct("share", "same")).alias("best")).where(F.col("best.share") >= min_share)
+    return found.select("doc_id", "key", "item_id", "best.share", (~F.col("best.same")).alias("changed_values"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

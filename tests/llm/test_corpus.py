@@ -172,6 +172,26 @@ def test_changed_numbers_and_names_do_not_hide_a_question(spark):
     assert {(r["doc_id"], r["item_id"], r["changed_values"]) for r in leaks.collect()} == {(1, 7, True), (3, 7, False), (5, 7, True), (6, 7, True)}
 
 
+def test_items_are_found_in_any_case_and_at_any_length(spark):
+    items = [
+        (1, "Yesterday the painter Émile Duval met Rosa Lindt near Lake Garda, where Otto Brandt and Ida Holm sold Carl Nyberg a boat."),
+        (2, "Sort 12 7 3 14 2 9 1 5 upwards."),
+        (3, "Who wrote Faust?"),
+        (4, "How many legs do 3 spiders have?"),
+        (5, " "),
+    ]
+    docs = [
+        (1, "SO IT GOES. " + items[0][1].upper()),
+        (2, "so it goes. " + items[0][1].lower()),
+        (3, "Next: sort 12 7 3 14 2 9 1 5 upwards. Then WHO WROTE FAUST?"),
+        (4, "How many legs do 8 spiders have? Who wrote it?"),
+        (5, "Sort 11 8 4 15 3 6 2 7 upwards. Nobody wrote Faust."),
+    ]
+    leaks = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"], r["changed_values"]) for r in leaks.collect()}
+    assert got == {(1, 1, False), (2, 1, False), (3, 2, False), (3, 3, False), (4, 4, True)}
+
+
 def test_quality_models_tell_held_out_texts_apart(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, 40) if i % 3 else prose(rng, 40).upper().replace(" ", "$$ "), int(i % 3 > 0)) for i in range(300)]
