@@ -1,7 +1,8 @@
 """Remove lines that repeat an earlier line exactly or with one word changed.
 
 Lines are compared by words, which single spaces divide. Two lines are one edit apart when one word is
-replaced, added or missing. Each line emits a hash for every way to leave out
+replaced, added or missing. Exact copies are also found among lines of few words,
+such as those of scripts written without spaces. Each line emits a hash for every way to leave out
 one word; lines that are one edit apart share such a hash, or one line's hash
 equals the other's whole. Per hash only the earliest line is aggregated, so a
 template that fills millions of lines costs no more than its rows.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from payrisk.llm.frames import BROADCAST_ROWS, read_table, settle, spare_name, spread
 
 MIN_WORDS = 5
+MIN_CHARS = 10
 LINE = ["line1", "line2"]
 
 
@@ -23,11 +25,12 @@ def _row_key(docs: DataFrame) -> list[Column]:
     return [docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["doc_id"], text).alias("key")]
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
     """doc_id, key, line_no (from 0), line, n (words, divided by single spaces) and the line's 128-bit hash."""
     rows = docs.select(*_row_key(docs), F.posexplode(F.split(docs["text"].cast("string"), "\n")).alias("line_no", "line"))
     rows = rows.withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    return rows.where(F.col("n") >= min_words).select("*", F.xxhash64("line").alias("line1"), F.xxhash64(F.lit(1), "line").alias("line2"))
+    rows = rows.where((F.col("n") >= min_words) | (F.length("line") >= min_chars))
+    return rows.select("*", F.xxhash64("line").alias("line1"), F.xxhash64(F.lit(1), "line").alias("line2"))
 
 
 def _halves(line: Column, n: Column) -> Column:
@@ -93,15 +96,17 @@ def near_copies(lines: DataFrame) -> DataFrame:
     return pairs.where(_one_edit(F.col("gap"), F.col("words"), F.col("other_gap"), F.col("other_words"))).select(*LINE).distinct()
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """doc_id, key, gone: the numbers (from 0) of the lines of each document that repeat an earlier line.
 
     Lines are judged on the input, in the order of doc_id (null last) and line
     number: a line goes if any earlier line equals it or is one word edit away,
-    whether that one stays or not. Lines with fewer than min_words words stay.
+    whether that one stays or not. Lines with fewer than min_words words go only as
+    exact copies, and stay if they also have fewer than min_chars characters.
     """
-    rows = _lines(docs, min_words)
-    marks = settle(rows.select("doc_id", "key", "line_no", *LINE, _halves(F.col("line"), F.col("n")).alias("halves")))
+    rows = _lines(docs, min_words, min_chars)
+    halves = F.when(F.col("n") >= min_words, _halves(F.col("line"), F.col("n")))
+    marks = settle(rows.select("doc_id", "key", "line_no", *LINE, halves.alias("halves")))
     place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "key", "line_no", *LINE)
     lines = marks.groupBy(*LINE).agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("halves").alias("halves"))
     lines = settle(lines)
@@ -120,14 +125,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return settle(gone.groupBy("doc_id", "key").agg(F.collect_set("line_no").alias("gone")))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """docs with repeated lines removed from text, and n_chars, if there is one, brought up to date.
 
     Every row stays, with an empty text if all its lines go; a null text stays
     null. Rows that agree in doc_id and text count as one document. All other
     columns are returned as they are.
     """
-    gone = spread(repeated_lines(docs, min_words), "size(gone)", 4 * BROADCAST_ROWS)
+    gone = spread(repeated_lines(docs, min_words, min_chars), "size(gone)", 4 * BROADCAST_ROWS)
     hidden = spare_name(docs, "gone_lines")
     gone = gone.withColumnRenamed("gone", hidden)
     doc_id, key = _row_key(docs)

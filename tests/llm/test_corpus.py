@@ -68,12 +68,14 @@ def one_edit(a, b):
 
 def test_repeated_lines_match_pairwise_comparison(docs, rows, empty):
     ids = [r for r in rows if r[0] is not None]
-    seen, want = [], {}
+    seen, exact, want = [], set(), {}
     for _, doc_id, text in ordered(ids):
         kept = []
         for line in text.split("\n"):
             words = line.split(" ")
             repeat = len(words) >= 5 and any(one_edit(words, other) for other in seen)
+            repeat = repeat or (len(line) >= 10 and line in exact)
+            exact.add(line)
             if len(words) >= 5:
                 seen.append(words)
             if not repeat:
@@ -87,6 +89,13 @@ def test_repeated_lines_match_pairwise_comparison(docs, rows, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_without_spaces_go(spark):
+    line, columns = "這一行沒有空格但是在很多文件裡重複出現", "name\tprice\tamount"
+    rows = [(1, f"{line}\nYes.\n{columns}"), (2, f"{line}\nYes.\nnew"), (3, f"{columns}\n{line}了")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "Yes.\nnew", 3: f"{line}了"}
+
+
 def test_repeated_strings_match_a_scan_of_all_positions(docs, rows, empty):
     seen, want = {}, {}
     for missing, doc_id, text in ordered(rows):
