@@ -6,6 +6,9 @@ and looked up by digest, so only complete licence texts or notices match.
 
 from __future__ import annotations
 
+from importlib import resources
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ EQUIVALENT = {
     "favour": "favor",
     "merchantibility": "merchantability",
     "per cent": "percent",
+    "https": "http",
 }
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -43,6 +47,46 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:"""
+_BSD_CONDITIONS = [
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.""",
+]
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd_texts(clauses: int) -> list[tuple[str, str]]:
+    """The BSD licence with 2 or 3 clauses, with and without title, reservation of rights and clause numbers."""
+    titles = ["", f"BSD {clauses}-Clause License", f"The {clauses}-Clause BSD License"]
+    texts = []
+    for title, rights, numbered in product(titles, ["", "All rights reserved."], [False, True]):
+        conditions = [f"{i}. {c}" if numbered else c for i, c in enumerate(_BSD_CONDITIONS[:clauses], 1)]
+        texts.append((f"BSD-{clauses}-Clause", "\n".join([title, rights, _BSD_GRANT, *conditions, _BSD_END])))
+    return texts
+
+
+def _text_files() -> list[tuple[str, str]]:
+    """The long licences, one file each named by its identifier: the whole file, and without what follows the terms."""
+    texts = []
+    for file in resources.files("payrisk.llm").joinpath("licence_texts").iterdir():
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            texts += [(name, text), (name, terms), (name, terms + end)]
+    return texts
+
+
 # (SPDX identifier, complete text or notice)
 KNOWN_LICENCES = [
     ("MIT", _MIT),
@@ -64,6 +108,9 @@ KNOWN_LICENCES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_bsd_texts(2),
+    *_bsd_texts(3),
+    *_text_files(),
 ]
 
 
@@ -73,7 +120,7 @@ def canonical_line(line: Column) -> Column:
     A copyright line starts with "copyright", "(c)" or the sign and names a year or a holder.
     """
     words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}\x{A9}]+", " "))
-    words = F.when(words.rlike(r"^(copyright|\x{A9}|c (copyright|\d{4}))( |$)(?!(notice|holder|owner)s? )"), F.lit("")).otherwise(words)
+    words = F.when(words.rlike(r"^(copyright|\x{A9}|c (copyright|\d{4}))( |$)(?!(notice|holder|owner|law|licen[cs]e|line|on the|also means)s? )"), F.lit("")).otherwise(words)
     padded = F.concat(F.lit(" "), words, F.lit(" "))
     for other, usual in EQUIVALENT.items():
         padded = F.replace(padded, F.lit(f" {other} "), F.lit(f" {usual} "))
@@ -90,8 +137,7 @@ def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN_LICE
     """license_id and digest of each known text."""
     texts = spark.createDataFrame(known, "license_id string, text string")
     lines = F.transform(F.split("text", "\n"), canonical_line)
-    whole = F.array(F.array_join(lines, " "))
-    return texts.select("license_id", canonical_digest(whole).alias("digest")).distinct()
+    return texts.select("license_id", canonical_digest(lines).alias("digest")).distinct()
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

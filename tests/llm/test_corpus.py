@@ -166,6 +166,20 @@ def test_licences_in_other_spelling_are_found(spark):
     assert {r["doc_id"] for r in found.collect()} == {1, 2}
 
 
+def test_complete_long_licences_are_found(spark):
+    texts = {}
+    for name, text in licence_scan.KNOWN_LICENCES:
+        texts[name] = max(texts.get(name, ""), text, key=len)
+    names = ["BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    rows = [(i, "Copyright (c) 2021, Some One\n\n" + "\n\n".join(texts[n].split("\n"))) for i, n in enumerate(names)]
+    # A plain BSD text as projects ship it, with other line breaks and bullets.
+    words = " ".join(w for w in texts["BSD-3-Clause"].split("\n", 2)[2].split() if w not in ("1.", "2.", "3."))
+    rows += [(8, "BSD 3-Clause License\n\nCopyright (c) 2021, Some One\nAll rights reserved.\n\n" + words.replace("Redistributions", "\n* Redistributions"))]
+    rows += [(9, texts["GPL-3.0"][:9000])]
+    found = licence_scan.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), licence_scan.known_digests(spark))
+    assert {(r["doc_id"], r["license_id"]) for r in found.where("line_no = 0").collect()} == {*enumerate(names), (8, "BSD-3-Clause")}
+
+
 def test_changed_numbers_and_names_do_not_hide_a_question(spark):
     item = "On Monday the baker Anna sold 12 loaves for 3 euros each and then gave 12 more loaves to her kind neighbour."
     other = item.replace("Anna", "Peter").replace("12", "47").replace("3", "5")
