@@ -3,10 +3,12 @@
 Suffixes are indexed at anchors: of all 40-byte strings inside a 100-byte
 string, the one with the smallest hash marks its anchor, so equal strings have
 equal anchors wherever they stand, and one suffix in about thirty is enough.
-All strings with one anchor form a run. Each shard of the index takes its
-suffixes in document order. Every batch is sorted into a suffix array and
-merge-scanned against the arrays of earlier batches; arrays of like size are
-merged, so there are never more than a logarithmic number of them.
+All strings with one anchor form a run. Hashed anchors take the place of suffix
+order: a suffix array over every byte would need several times the text's size.
+Each shard of the index takes its anchors in document order. Every batch is
+sorted by the anchors' 64-bit hashes and looked up in the sorted hashes of
+earlier batches; arrays of like size are merged, so there are never more than a
+logarithmic number of them.
 
 A run that equals the only earlier run of its anchor goes as a whole. Where an
 anchor stands in different surroundings, the strings of its runs are looked up
