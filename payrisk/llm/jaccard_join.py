@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
 from payrisk.llm.components import connected_components
-from payrisk.llm.frames import ids_and_texts, read_table, settle, spread
+from payrisk.llm.frames import ids_and_texts, read_table, settle, spare_name, spread
 from payrisk.llm.table_sums import SCHEMA, blocks_of, total_table
 
 COUNTERS = 1 << 20
@@ -266,13 +266,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """docs without the documents that near-duplicate one with a smaller doc_id of their group.
+    """One row of each group of near-duplicates: that of its smallest doc_id.
 
-    Rows that share a doc_id stay or go together; rows without doc_id stay.
+    Rows that share a doc_id count as one document, of which the text with the
+    smallest hash stays. Rows without doc_id count as one document if their
+    texts are equal; they stay only if no row with a doc_id is in their group.
+    Documents whose text is null or without words are in no group and stay.
     """
-    groups = near_duplicate_groups(docs, n, percent)
+    key, code, row = (spare_name(docs, f"_{x}") for x in ("key", "code", "row"))
+    hashed = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(hashed, 2)
+    keyed = docs.withColumn(code, hashed).withColumn(key, F.coalesce(docs["doc_id"].cast("long"), unnamed))
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), docs["text"]), n, percent)
     gone = groups.where("component_id != doc_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("long") == gone["gone_id"], "left_anti")
+    kept = keyed.join(gone, F.col(key) == gone["gone_id"], "left_anti")
+    # Few keys occur more than once; only their rows are brought together.
+    repeated = spread(settle(keyed.groupBy(key).agg(F.count("*").alias(row)).where(F.col(row) > 1).select(key)))
+    one = F.min_by(F.struct(*map(F.col, docs.columns)), F.col(code)).alias(row)
+    merged = kept.join(repeated, key, "left_semi").groupBy(key).agg(one).select(f"{row}.*")
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(merged)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

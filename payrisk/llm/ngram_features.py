@@ -64,11 +64,14 @@ def sparse_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield slots, np.bincount(places, values).astype(np.float32)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """(label, slots, values) of at most `rows` labelled documents, chosen by a hash of their doc_id.
+SAMPLE_SCHEMA = "doc_id long, label int, slots binary, values binary"
+Sample = list[tuple[int, np.ndarray, np.ndarray]]
 
-    labels has doc_id and label (0 or 1). The sample is bounded by `rows` and by
-    the number of slots, so it fits on the driver at any corpus size.
+
+def sample_features(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """doc_id, label, slots and values of at most `rows` labelled documents, chosen by a hash of their doc_id.
+
+    labels has doc_id and label (0 or 1).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +90,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple
     usable = labels.where("label in (0, 1) and doc_id is not null")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     found = docs.join(chosen, "doc_id").select("text", "doc_id", F.col("label").cast("int").alias("label"))
-    got = found.mapInArrow(run, "doc_id long, label int, slots binary, values binary").collect()
-    got.sort(key=lambda r: (r["doc_id"], r["label"], r["slots"], r["values"]))
-    return [(r["label"], np.frombuffer(r["slots"], np.int32), np.frombuffer(r["values"], np.float32)) for r in got]
+    return found.mapInArrow(run, SAMPLE_SCHEMA)
+
+
+def as_sample(rows: list[dict]) -> Sample:
+    """(label, slots, values) of rows of sample_features, in an order that does not depend on theirs."""
+    rows = sorted(rows, key=lambda r: (r["doc_id"], r["label"], r["slots"], r["values"]))
+    return [(r["label"], np.frombuffer(r["slots"], np.int32), np.frombuffer(r["values"], np.float32)) for r in rows]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> Sample:
+    """The sample on the driver; `rows` and the number of slots bound its size at any corpus size."""
+    return as_sample(sample_features(docs, labels, rows).collect())

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from payrisk.llm import text_arrays as ta
 from payrisk.llm.frames import ids_and_texts, read_table
-from payrisk.llm.ngram_features import SLOTS, labelled_sample, linear_scores
+from payrisk.llm.ngram_features import SLOTS, Sample, as_sample, linear_scores, sample_features
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -34,9 +34,30 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * scores + self.shift, -30, 30)))
 
 
-def _row_sums(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
-    rows = np.repeat(np.arange(n), np.diff(starts))
-    return np.bincount(rows, values, minlength=n)
+BLOCK_DOCS = 250
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some documents of the sample: their slots and values in one row, and the document of each."""
+
+    slots: np.ndarray
+    values: np.ndarray
+    rows: np.ndarray
+    docs: slice
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.slots], minlength=self.docs.stop - self.docs.start)
+
+
+def _blocks(sample: Sample) -> list[_Block]:
+    out = []
+    for first in range(0, len(sample), BLOCK_DOCS):
+        part = sample[first : first + BLOCK_DOCS]
+        rows = np.repeat(np.arange(len(part), dtype=np.int16), [len(x[1]) for x in part])
+        slots, values = (np.concatenate([x[i] for x in part]) for i in (1, 2))
+        out.append(_Block(slots, values, rows, slice(first, first + len(part))))
+    return out
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -44,41 +65,49 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     x = np.column_stack((scores, np.ones_like(scores)))
     good, bad = labels.sum(), len(labels) - labels.sum()
     target = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float((np.logaddexp(0, z) - target * z).sum() + 5e-4 * ((w - [1, 0]) ** 2).sum())
+
     w = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - target) + 1e-3 * (w - [1, 0]))
+        # A full step can overshoot when the scores tell both labels apart.
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
         w -= step
         if np.abs(step).max() < 1e-9:
             break
     return max(float(w[0]), 1e-6), float(w[1])
 
 
-def fit_quality(sample: list[tuple[int, np.ndarray, np.ndarray]], steps: int = 150, penalty: float = 1e-6) -> QualityModel:
+def fit_quality(sample: Sample, steps: int = 150, penalty: float = 1e-6) -> QualityModel:
     """Fit on four fifths of the sample with class-balanced weights, calibrate on the rest.
 
     Without both labels in both parts there is nothing to learn; every text then gets probability 1.
+    Works through the sample in blocks, so that it needs little more memory than the sample itself.
     """
     fold = np.arange(len(sample)) % 5 == 4
-    labels = np.array([x[0] for x in sample], dtype=np.float64)
-    if any(len(set(labels[f])) < 2 for f in (fold, ~fold)):
+    y = np.array([x[0] for x in sample], dtype=np.float64)
+    if any(len(set(y[f])) < 2 for f in (fold, ~fold)):
         return QualityModel(np.zeros(2 * SLOTS, np.float32), 1.0, 30.0)
-    slots = np.concatenate([x[1] for x in sample])
-    values = np.concatenate([x[2] for x in sample]).astype(np.float64)
-    starts = np.concatenate(([0], np.cumsum([len(x[1]) for x in sample])))
-    n, y = len(sample), labels
     share = np.where(fold, 0, np.where(y == 1, 0.5 / (y[~fold] == 1).sum(), 0.5 / (y[~fold] == 0).sum()))
-    rows = np.repeat(np.arange(n), np.diff(starts))
+    blocks = _blocks(sample)
     weights, bias = np.zeros(2 * SLOTS), 0.0
     mean, spread = np.zeros(2 * SLOTS), np.zeros(2 * SLOTS)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(_row_sums(values * weights[slots], starts, n) + bias, -30, 30)))
-        error = share * (p - y)
-        slope = np.bincount(slots, values * error[rows], minlength=2 * SLOTS) + penalty * weights
-        bias -= error.sum()
+        slope, errors = penalty * weights, 0.0
+        for block in blocks:
+            p = 1 / (1 + np.exp(-np.clip(block.sums(weights) + bias, -30, 30)))
+            error = share[block.docs] * (p - y[block.docs])
+            slope += np.bincount(block.slots, block.values * error[block.rows], minlength=2 * SLOTS)
+            errors += error.sum()
+        bias -= errors
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= 0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-5)
-    scores = _row_sums(values * weights[slots], starts, n)
+    scores = np.concatenate([block.sums(weights) for block in blocks])
     return QualityModel(weights.astype(np.float32), *_calibrate(scores[fold], y[fold]))
 
 
@@ -165,13 +194,24 @@ def judge(docs: DataFrame, model: QualityModel, min_quality: float = MIN_QUALITY
 
 
 def trained_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn labels.quality from at most `rows` labelled documents."""
+    """Learn labels.quality from at most `rows` labelled documents, in one task; the driver gets the weights alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit_quality(as_sample([row for batch in batches for row in batch.to_pylist()]))
+        row = ([model.weights.tobytes()], [model.slope], [model.shift])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], names=["weights", "slope", "shift"])
+
     label = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
-    return fit_quality(labelled_sample(ids_and_texts(docs), label, rows))
+    sample = sample_features(ids_and_texts(docs), label, rows).repartition(1)
+    found = sample.mapInArrow(run, "weights binary, slope double, shift double").first()
+    return QualityModel(np.frombuffer(found["weights"], np.float32), found["slope"], found["shift"])
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the limits and the classifier, with their own columns only."""
+    """The documents that pass the limits and the classifier, with their own columns only.
+
+    A null text counts as empty and goes; repeated rows stay or go together.
+    """
     model = trained_model(docs, labels)
     judged = judge(docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("row"), docs["text"].cast("string").alias("text")), model)
     return judged.where("kept").select("row.*")

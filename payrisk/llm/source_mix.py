@@ -103,7 +103,15 @@ def copies_of_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     source and text are rounded together and get the same copies. The columns
     replace columns of the same names. The same rows and seed give the same mix.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
+    mix = _with_copies(docs.drop("size", "source_size", "target", "copies"), seed)
+    return mix.select("row.*", *MIX_COLUMNS)
+
+
+MIX_COLUMNS = ["size", "source_size", "target", "copies"]
+
+
+def _with_copies(docs: DataFrame, seed: int) -> DataFrame:
+    """row (a struct of all columns of docs) and the four columns of the mix."""
     text, source = docs["text"].cast("string"), docs["source"].cast("string")
     keys = [F.xxhash64(docs["doc_id"], text).alias("key1"), F.xxhash64(F.lit(seed), source.isNull(), source, text, docs["doc_id"]).alias("key2")]
     rows = settle(docs.select(*keys, source.alias("source"), count_words(text).alias("size")))
@@ -135,12 +143,18 @@ def copies_of_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     joined = marked.join(choice, ["key1", "key2"], "left")
     joined = joined.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, joined["source"].eqNullSafe(targets["source"]), "left")
     copies = (F.floor(rate) + F.coalesce("part", F.lit(0.0))).cast("long")
-    return joined.select("row.*", "size", "source_size", "target", copies.alias("copies"))
+    return joined.select("row", "size", "source_size", "target", copies.alias("copies"))
+
 
+def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents that the mix takes, with all their columns and the number of copies.
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with the number of copies."""
-    return copies_of_documents(docs).where("copies > 0").drop("size", "source_size", "target")
+    The number replaces a column `copies`. A null text has no words and is never
+    taken; repeated rows are taken equally often.
+    """
+    taken = _with_copies(docs, seed).where("copies > 0")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copies"]
+    return taken.select(*own, "copies")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

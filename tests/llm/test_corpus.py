@@ -248,3 +248,30 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert (got[401]["n_tokens"], got[401]["n_known"]) == (3, 2) and got[400]["n_tokens"] == 1
     held = [r for i, r in got.items() if i % 5 == 0 and i < 400]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = prose(random.Random(2), 60)
+    near = text + " end"
+    rows = [(3, text, "a"), (3, text, "a"), (5, near, "b"), (None, text, "c"), (None, "alone", "d"), (None, "alone", "d"), (8, None, "e"), (9, "", "f"), (9, "other", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
+    got = jaccard_join.one_of_each_group(docs)
+    assert got.columns == docs.columns
+    got = [tuple(r) for r in got.collect()]
+    assert len(got) == 4 and {r[:2] for r in got} - {(9, ""), (9, "other")} == {(3, text), (None, "alone"), (8, None)}
+
+
+def test_mix_keeps_the_columns_of_its_documents(docs, empty):
+    got = source_mix.mixed_documents(docs)
+    assert got.columns == [*docs.columns, "copies"]
+    assert {r["gone"] for r in got.collect()} == {"x", None} and source_mix.mixed_documents(empty).count() == 0
+
+
+def test_stages_on_empty_tables(spark, empty):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert quality_rules.keep_good(empty, labels).columns == empty.columns
+    for got in (quality_rules.keep_good(empty, labels), decontamination.without_leaks(empty, items), jaccard_join.one_of_each_group(empty)):
+        assert got.count() == 0
+    assert gated_lm.score_corpus(empty.withColumn("held_out", F.lit(False)), empty).count() == 0
+    assert licence_scan.find_licences(empty, licence_scan.known_digests(spark)).count() == 0
