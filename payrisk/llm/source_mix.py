@@ -152,7 +152,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     The number replaces a column `copies`. A null text has no words and is never
     taken; repeated rows are taken equally often.
     """
-    taken = _with_copies(docs, seed).where("copies > 0")
+    taken = _with_copies(docs, seed).where("copies > 0 and size > 0")
     own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copies"]
     return taken.select(*own, "copies")
 
