@@ -8,7 +8,7 @@ log: local time is UTC+03:00, warm-up ends on 2021-02-01, training on
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 LOCAL_OFFSET = dt.timezone(dt.timedelta(hours=3))
 LOCAL_OFFSET_SECONDS = 3 * 3600
@@ -31,7 +31,7 @@ WARMUP, TRAIN, VAL, TEST, UNKNOWN = "warmup", "train", "val", "test", "unknown"
 MODEL_SPLITS = (TRAIN, VAL, TEST)
 
 # Rows that a single window partition may hold before a key is split into
-# time chunks (see payrisk.operators.skew).
+# chunks (see payrisk.operators.running).
 MAX_GROUP_ROWS = 2_000_000
 
 
@@ -55,6 +55,8 @@ class TransferRoles:
     amount: str = "Amount"
     currency: str = "Currency"
     label: str = "IsFraud"
+    # Columns that order rows of one time, sender and recipient.
+    ties: tuple[str, ...] = ("TransferID",)
 
 
 # The 30 model inputs, in the order the model expects them.
@@ -95,11 +97,3 @@ FEATURE_COLUMNS = [
 NON_FEATURE_COLUMNS = {"EventTime", "UserID", "RecipientID", "Currency", "IsFraud", "split", "TransferID", "LoadedAt"}
 
 THRESHOLD_METHODS = ("max_precision_at_recall", "distance_to_line", "distance_to_ideal")
-
-
-@dataclass(frozen=True)
-class RunSettings:
-    periods: Periods = field(default_factory=Periods)
-    profile_cutoff: dt.datetime = WARMUP_END
-    min_recall: float = MIN_RECALL
-    method: str = "distance_to_line"

@@ -7,13 +7,13 @@ sender is earlier for the recipient too.  Frames are ROWS frames over strictly
 earlier rows, never RANGE frames, so rows at the same instant that sort earlier
 still count as the past.
 
-Three window passes do the work, each partitioned by (key, time chunk) so that
-hot keys are split (see :mod:`payrisk.operators.skew`):
+Three passes of running totals do the work, each of which splits hot keys by
+rows (see :mod:`payrisk.operators.running`):
 
 * the pair pass marks the first transfer of each directed sender-recipient pair;
 * the sender pass and the recipient pass compute running count, amount total,
-  mean, time since the previous transfer and distinct counterparties (a prefix
-  sum of the first-contact flag, so no distinct count over a window is needed).
+  mean, time since the previous transfer and distinct counterparties (a running
+  total of the first-contact flag, so no distinct count over a window is needed).
 
 Amount totals are summed as whole cents in 64-bit integers, which is exact, so
 chunked and unchunked computations give identical doubles.
@@ -23,27 +23,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk import config
 from payrisk.functions.scalars import MICROS_PER_HOUR, epoch_micros
-from payrisk.operators.skew import CHUNK, FIRST_CHUNK, HOT, assign_chunks, hot_keys
+from payrisk.operators.running import hot_keys, running_totals
 
 RID = "_rid"
 MICROS = "_t"
 CENTS = "_cents"
+ONE = "_one"
 FIRST_CONTACT = "first_contact"
 
 
-def history_order(roles: config.TransferRoles) -> list[Column]:
-    return [
-        F.col(roles.time).asc_nulls_last(),
-        F.col(roles.sender).asc_nulls_last(),
-        F.col(roles.recipient).asc_nulls_last(),
-        F.col(roles.id).asc_nulls_last(),
-        F.col(RID).asc(),
-    ]
+def history_order(roles: config.TransferRoles) -> list[str]:
+    """Columns that order the log, each rising with nulls last."""
+    return [MICROS, roles.sender, roles.recipient, *roles.ties, RID]
 
 
 def amount_units(c: Column, scale: int = 2) -> Column:
@@ -66,99 +62,34 @@ def with_history_keys(df: DataFrame, roles: config.TransferRoles = config.Transf
     )
 
 
-def add_first_contact(
-    df: DataFrame, roles: config.TransferRoles = config.TransferRoles(), max_rows: int = config.MAX_GROUP_ROWS
-) -> DataFrame:
+def add_first_contact(df: DataFrame, roles: config.TransferRoles, hot_senders: DataFrame | None, max_rows: int) -> DataFrame:
     """first_contact = 1 on the first row of each directed (sender, recipient) pair, 0 otherwise or with a null id."""
-    keys = [roles.sender, roles.recipient]
-    hot = hot_keys(df, keys, MICROS, max_rows)
-    c = assign_chunks(df, keys, MICROS, RID, hot)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*history_order(roles))
-    rn = F.row_number().over(w)
-    flag = (
-        F.when(F.col(roles.sender).isNull() | F.col(roles.recipient).isNull(), F.lit(0))
-        .when((rn == 1) & (F.col(CHUNK) == F.col(FIRST_CHUNK)), F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
-    return c.withColumn(FIRST_CONTACT, flag).drop(CHUNK, FIRST_CHUNK, HOT)
-
-
-def _chunk_offsets(base: DataFrame, hot: DataFrame, key: str, counterparty: str) -> DataFrame:
-    """Totals of each hot key's earlier chunks: rows, cents, last time, new counterparties."""
-    rows = assign_chunks(base.select(key, counterparty, MICROS, CENTS, RID), [key], MICROS, RID, hot).where(F.col(HOT))
-    per_chunk = rows.groupBy(key, CHUNK).agg(
-        F.count(F.lit(1)).alias("_c_n"), F.sum(CENTS).alias("_c_cents"), F.max(MICROS).alias("_c_last")
-    )
-    new_cp = (
-        rows.where(F.col(counterparty).isNotNull())
-        .groupBy(key, counterparty)
-        .agg(F.min(CHUNK).alias(CHUNK))
-        .groupBy(key, CHUNK)
-        .agg(F.count(F.lit(1)).alias("_c_new"))
-    )
-    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    return per_chunk.join(new_cp, [key, CHUNK], "left").select(
-        key,
-        CHUNK,
-        F.sum("_c_n").over(earlier).alias("_o_n"),
-        F.sum("_c_cents").over(earlier).alias("_o_cents"),
-        F.sum(F.coalesce(F.col("_c_new"), F.lit(0))).over(earlier).alias("_o_new"),
-        F.max("_c_last").over(earlier).alias("_o_last"),
-    )
+    pair = [roles.sender, roles.recipient]
+    # Only a hot sender can have a hot pair.
+    hot = None if hot_senders is None else hot_keys(df.join(hot_senders, roles.sender, "left_semi"), pair, max_rows)
+    out = running_totals(df, pair, history_order(roles), [ONE], [], hot, max_rows)
+    known = F.col(roles.sender).isNotNull() & F.col(roles.recipient).isNotNull()
+    return out.withColumn(FIRST_CONTACT, (known & (F.col(f"before_{ONE}") == 0)).cast("int")).drop(f"before_{ONE}")
 
 
 def add_party_history(
-    df: DataFrame,
-    base: DataFrame,
-    key: str,
-    counterparty: str,
-    prefix: str,
-    unique_name: str,
-    roles: config.TransferRoles = config.TransferRoles(),
-    max_rows: int = config.MAX_GROUP_ROWS,
-    amount_scale: int = 2,
+    df: DataFrame, key: str, prefix: str, unique_name: str, roles: config.TransferRoles, hot: DataFrame | None, max_rows: int, amount_scale: int = 2
 ) -> DataFrame:
-    """Running history of ``key`` over strictly earlier rows.
-
-    ``df`` carries the first_contact flag; ``base`` is the same rows before the
-    pair pass (it feeds only the small per-chunk totals of hot keys, so the big
-    pass is not recomputed for them).
-    """
-    hot = hot_keys(base, [key], MICROS, max_rows)
-    offsets = _chunk_offsets(base, hot, key, counterparty)
-    c = assign_chunks(df, [key], MICROS, RID, hot).join(F.broadcast(offsets), [key, CHUNK], "left")
-
-    w = Window.partitionBy(key, CHUNK).orderBy(*history_order(roles))
-    past = w.rowsBetween(Window.unboundedPreceding, -1)
-    in_n = F.count(F.lit(1)).over(past)
-    in_cents = F.sum(CENTS).over(past)
-    in_new = F.sum(FIRST_CONTACT).over(past)
-    lag_t = F.lag(MICROS).over(w)
-
-    c = (
-        c.withColumn("_in_n", in_n)
-        .withColumn("_in_cents", in_cents)
-        .withColumn("_in_new", in_new)
-        .withColumn("_lag_t", lag_t)
-    )
+    """Running history of ``key`` over strictly earlier rows; df carries the first_contact flag."""
+    c = running_totals(df, [key], history_order(roles), [ONE, CENTS, FIRST_CONTACT], [MICROS], hot, max_rows)
     key_ok = F.col(key).isNotNull()
     amount_ok = F.col(roles.amount).isNotNull()
-    n = F.coalesce(F.col("_o_n"), F.lit(0)) + F.col("_in_n")
-    cents = F.coalesce(F.col("_o_cents"), F.lit(0)) + F.coalesce(F.col("_in_cents"), F.lit(0))
-    total = cents.cast("double") / F.lit(float(10**amount_scale))
-    prev_t = F.when(F.col("_in_n") == 0, F.col("_o_last")).otherwise(F.col("_lag_t"))
-    hours = (F.col(MICROS) - prev_t) / F.lit(MICROS_PER_HOUR)
-    unique = F.coalesce(F.col("_o_new"), F.lit(0)) + F.coalesce(F.col("_in_new"), F.lit(0))
-
+    n = F.col(f"before_{ONE}")
+    total = F.col(f"before_{CENTS}").cast("double") / F.lit(float(10**amount_scale))
+    hours = (F.col(MICROS) - F.col(f"before_{MICROS}")) / F.lit(MICROS_PER_HOUR)
     out = (
         c.withColumn(f"{prefix}_prev_count", F.when(key_ok, n).cast("long"))
         .withColumn(f"{prefix}_prev_amount_sum", F.when(key_ok & amount_ok, total))
         .withColumn(f"{prefix}_prev_amount_mean", F.when(key_ok & amount_ok & (n > 0), total / n))
         .withColumn(f"{prefix}_hours_since_prev", F.when(key_ok, hours))
-        .withColumn(f"{prefix}_prev_unique_{unique_name}", F.when(key_ok, unique).cast("long"))
+        .withColumn(f"{prefix}_prev_unique_{unique_name}", F.when(key_ok, F.col(f"before_{FIRST_CONTACT}")).cast("long"))
     )
-    return out.drop(CHUNK, FIRST_CHUNK, HOT, "_o_n", "_o_cents", "_o_new", "_o_last", "_in_n", "_in_cents", "_in_new", "_lag_t")
+    return out.drop(*[f"before_{x}" for x in (ONE, CENTS, FIRST_CONTACT, MICROS)])
 
 
 SENDER_COLUMNS = [
@@ -190,13 +121,15 @@ def add_history(
     The log keeps all its rows and columns; the helper columns _rid, _t and
     _cents are added and left for the caller to drop (see :func:`drop_helpers`).
     """
-    base = with_history_keys(df, roles, amount_scale)
-    out = add_first_contact(base, roles, max_rows)
+    out = with_history_keys(df, roles, amount_scale).withColumn(ONE, F.lit(1))
+    hot = hot_keys(out, [roles.sender], max_rows)
+    out = add_first_contact(out, roles, hot, max_rows)
     if sender:
-        out = add_party_history(out, base, roles.sender, roles.recipient, "sender", "recipients", roles, max_rows, amount_scale)
+        out = add_party_history(out, roles.sender, "sender", "recipients", roles, hot, max_rows, amount_scale)
     if recipient:
-        out = add_party_history(out, base, roles.recipient, roles.sender, "recipient", "senders", roles, max_rows, amount_scale)
-    return out
+        hot = hot_keys(out, [roles.recipient], max_rows)
+        out = add_party_history(out, roles.recipient, "recipient", "senders", roles, hot, max_rows, amount_scale)
+    return out.drop(ONE)
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:

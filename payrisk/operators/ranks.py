@@ -14,19 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.scalars import epoch_micros
+from payrisk.operators.running import rank_in
 
 FINE = 16
 BUCKET = "_bucket"
 
 
 def default_coarse(spark) -> int:
-    """Coarse buckets per group: about one per shuffle partition, between 16 and 256.
+    """Coarse buckets per group: one per shuffle partition, at least 16.
 
-    The coarse lookup costs one comparison per bound and row, so the count is
-    kept modest; the fine sub-buckets refine it at constant cost.
+    A row's lookup costs about twice the square root of their number.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(256, parts))
+    return max(16, parts)
 
 
 def order_buckets(df: DataFrame, value: str, groups: list[str] | None = None, coarse: int | None = None, fine: int = FINE) -> DataFrame:
@@ -44,14 +44,15 @@ def order_buckets(df: DataFrame, value: str, groups: list[str] | None = None, co
         joined = df.join(F.broadcast(stats), groups, "left")
     else:
         joined = df.withColumn("_one", F.lit(0)).join(F.broadcast(stats.withColumn("_one", F.lit(0))), "_one").drop("_one")
-    b1 = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
+    joined = joined.withColumn("_coarse", rank_in(F.col("_bounds"), v, strict=True))
+    b1 = F.col("_coarse")
     edges = F.concat(F.array(F.col("_vmin")), F.col("_bounds"), F.array(F.col("_vmax")))
     lo = F.element_at(edges, b1 + 1)
     hi = F.element_at(edges, b1 + 2)
     frac = F.when(hi > lo, (v - lo) / (hi - lo)).otherwise(F.lit(0.0))
     b2 = F.least(F.greatest(F.floor(frac * F.lit(fine)), F.lit(0)), F.lit(fine - 1))
     bucket = F.when(F.col(value).isNull(), F.lit(coarse * fine)).otherwise(b1 * F.lit(fine) + b2).cast("long")
-    return joined.withColumn(BUCKET, bucket).drop("_bounds", "_vmin", "_vmax")
+    return joined.withColumn(BUCKET, bucket).drop("_bounds", "_vmin", "_vmax", "_coarse")
 
 
 def bucket_offsets(bucketed: DataFrame, groups: list[str], weight: Column | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Splitting hot keys into time chunks never changes a result, only where the work runs."""
+"""Splitting hot keys into chunks never changes a result, only where the work runs."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators import curves, history
+from payrisk.operators import curves, history, running
 from payrisk.operators.ranks import exact_median
 from payrisk.sources import tables
 
@@ -23,16 +24,23 @@ def test_history_with_tiny_row_budget_equals_unsplit(spark, odd_dir):
     assert whole == split
 
 
-def test_hot_keys_are_found_and_chunked(spark, odd_dir):
-    from payrisk.operators.skew import assign_chunks, hot_keys
+def test_a_burst_of_one_account_is_split_by_rows(spark):
+    rows = spark.range(20_000).select(
+        F.lit("hot").alias("party"), F.when(F.col("id") % 10 > 0, F.floor(F.col("id") / 4000)).alias("t"), F.col("id").alias("n"), F.lit(1).alias("one")
+    )
+    hot = running.hot_keys(rows, ["party"], 500)
+    chunks = running.with_chunks(rows, ["party"], ["t", "n"], hot, 500).groupBy("_chunk").agg(F.count("*").alias("c"))
+    assert chunks.agg(F.max("c")).first()[0] < 3 * 500
+    total = running.running_totals(rows, ["party"], ["t", "n"], ["one"], ["n"], hot, 500)
+    got = [r["before_one"] for r in total.orderBy(F.asc_nulls_last("t"), "n").collect()]
+    assert got == list(range(20_000))
 
-    t = history.with_history_keys(tables.transfers(spark, odd_dir))
-    hot = hot_keys(t, ["RecipientID"], history.MICROS, 50)
-    assert hot.count() > 0
-    chunks = assign_chunks(t, ["RecipientID"], history.MICROS, history.RID, hot)
-    per_group = chunks.where(F.col("_chunk") >= 0).groupBy("RecipientID", "_chunk").count()
-    # a chunk may exceed the budget only through rows sharing one chunk by time
-    assert per_group.agg(F.max("count")).first()[0] < 50 * 3
+
+@pytest.mark.parametrize("size", [0, 1, 2, 10, 37])
+def test_rank_in_counts_bounds(spark, size):
+    bounds = F.array(*[F.lit(2 * i) for i in range(size)]).cast("array<long>")
+    got = [r["r"] for r in spark.range(-2, 80).orderBy("id").select(running.rank_in(bounds, F.col("id")).alias("r")).collect()]
+    assert got == [sum(2 * i <= v for i in range(size)) for v in range(-2, 80)]
 
 
 def test_curve_with_few_buckets_equals_many(spark, tables_dir):
