@@ -96,4 +96,33 @@ FEATURE_COLUMNS = [
 # Columns that are never model features.
 NON_FEATURE_COLUMNS = {"EventTime", "UserID", "RecipientID", "Currency", "IsFraud", "split", "TransferID", "LoadedAt"}
 
+# Merchant categories of the ledger, in the order of the columns made from them.
+MERCHANT_TYPES = (
+    "Supermarkets",
+    "Household Goods",
+    "Courses & Schools",
+    "Cinema & Events",
+    "Banks & Exchange",
+    "Public Transport",
+    "Restaurants",
+    "Pharmacy",
+    "Clothing",
+    "Electronics",
+    "Fuel",
+    "Mobile & Internet",
+    "Utilities",
+    "Hotels & Travel",
+    "Clinics",
+    "Beauty Salons",
+    "Sports",
+    "Books",
+    "Hardware Stores",
+    "Pet Shops",
+    "Gifts & Flowers",
+    "Cash Withdrawal",
+    "Government Services",
+    "Insurance",
+    "Caf\u00e9 & Bakery",
+)
+
 THRESHOLD_METHODS = ("max_precision_at_recall", "distance_to_line", "distance_to_ideal")

@@ -11,6 +11,8 @@ size, and splits the hot collection account's partition on the transfer side
 from __future__ import annotations
 
 import datetime as dt
+import re
+import unicodedata
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,3 +114,30 @@ def user_merchant_type_profile(ledger: DataFrame, cutoff: dt.datetime = config.W
 def profiled_users(ledger: DataFrame, cutoff: dt.datetime = config.WARMUP_END) -> DataFrame:
     """Distinct customers with at least one ledger row before the cut-off."""
     return ledger_history(ledger, cutoff).select("UserID").where(F.col("UserID").isNotNull()).distinct()
+
+
+def category_name(merchant_type: str) -> str:
+    """A merchant category as part of a column name: ASCII letters and digits, words joined by underscores."""
+    plain = unicodedata.normalize("NFD", merchant_type.lower()).encode("ascii", "ignore").decode()
+    return "_".join(re.findall(r"[a-z0-9]+", plain))
+
+
+def merchant_type_pivot(
+    ledger: DataFrame, cutoff: dt.datetime = config.WARMUP_END, types: tuple[str, ...] = config.MERCHANT_TYPES, amount_scale: int = 2
+) -> DataFrame:
+    """Per customer before the cut-off: ledger rows and share of the amount in each category of `types`, as columns.
+
+    Categories are compared exactly; all others, null too, go to the columns
+    named other. Shares are null where the customer's amounts add up to 0. One
+    aggregation with one pair of sums for each category.
+    """
+    hist = ledger_history(ledger, cutoff).where(F.col("UserID").isNotNull())
+    kind = F.when(F.col("MerchantType").isin(*types), F.col("MerchantType"))
+    names = {t: category_name(t) for t in types}
+    tests = {name: F.coalesce(kind == t, F.lit(False)) for t, name in names.items()} | {"other": kind.isNull()}
+    units = F.coalesce(amount_units(F.col("Amount"), amount_scale), F.lit(0))
+    sums = [F.count_if(test).alias(f"n_{name}") for name, test in tests.items()]
+    sums += [F.sum(F.when(test, units).otherwise(F.lit(0))).alias(f"_u_{name}") for name, test in tests.items()]
+    found = hist.groupBy("UserID").agg(*sums, F.sum(units).alias("_all"))
+    shares = [F.when(F.col("_all") != 0, F.col(f"_u_{name}") / F.col("_all")).alias(f"amount_share_{name}") for name in tests]
+    return found.select("UserID", *[f"n_{name}" for name in tests], *shares)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk import config
 from payrisk.operators import features as feat
-from payrisk.operators import history, profile
+from payrisk.operators import history, profile, rings, windows
 from payrisk.sources import tables
 
 
@@ -36,8 +38,8 @@ def amount_ratio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("TransferID", *feat.RATIO_FEATURES)
 
 
-def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.user_profile(tables.ledger(spark, tables_dir))
+def user_profile(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = config.WARMUP_END) -> DataFrame:
+    return profile.user_profile(tables.ledger(spark, tables_dir), cutoff)
 
 
 def profile_join_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,17 +47,38 @@ def profile_join_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.add_profiles(tables.transfers(spark, tables_dir), prof).select("TransferID", *feat.PROFILE_FEATURES)
 
 
-def party_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.party_history_snapshot(tables.transfers(spark, tables_dir), config.WARMUP_END)
+def party_history_snapshot(spark: SparkSession, tables_dir: str, at: dt.datetime = config.WARMUP_END) -> DataFrame:
+    return history.party_history_snapshot(tables.transfers(spark, tables_dir), at)
 
 
 def add_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.add_features(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 
-def user_amount_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.user_amount_extremes(tables.ledger(spark, tables_dir))
+def user_amount_extremes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = config.WARMUP_END) -> DataFrame:
+    return profile.user_amount_extremes(tables.ledger(spark, tables_dir), cutoff)
+
+
+def user_merchant_type_profile(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = config.WARMUP_END) -> DataFrame:
+    return profile.user_merchant_type_profile(tables.ledger(spark, tables_dir), cutoff)
+
+
+def merchant_type_pivot(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = config.WARMUP_END, types: tuple[str, ...] = config.MERCHANT_TYPES
+) -> DataFrame:
+    return profile.merchant_type_pivot(tables.ledger(spark, tables_dir), cutoff, types)
+
+
+def history_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers and amounts of both parties in the last hour, 24 hours and 7 days before each transfer."""
+    return windows.window_features(tables.transfers(spark, tables_dir))
+
+
+def recent_ledger_features(spark: SparkSession, tables_dir: str, hours: float = 168) -> DataFrame:
+    """Card use of both parties in the last 7 days before each transfer."""
+    return windows.recent_ledger_features(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir), hours)
 
 
-def user_merchant_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.user_merchant_type_profile(tables.ledger(spark, tables_dir))
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parties of fraudulent transfers, grouped into connected rings."""
+    return rings.fraud_rings(tables.transfers(spark, tables_dir))
