@@ -50,20 +50,22 @@ def add_features(
     periods: config.Periods = config.Periods(),
     profile_cutoff: dt.datetime = config.WARMUP_END,
     max_rows: int = config.MAX_GROUP_ROWS,
+    roles: config.TransferRoles = config.TransferRoles(),
 ) -> DataFrame:
-    """All 29 derived past-only columns on every transfer, in model order.
+    """All 29 derived past-only columns on every transfer, in model order; a log without TransferID keeps none.
 
     One lazy plan: the split label, calendar fields, the three history passes
     over the whole log (all splits feed the history), two left joins of the
     aggregated ledger profile and the amount ratios.
     """
     df = add_split(transfers, periods)
-    df = add_history(df, max_rows=max_rows)
+    base = [c for c in BASE_COLUMNS if c in df.columns]
+    df = add_history(df, roles, max_rows=max_rows)
     df = drop_helpers(df).drop("first_contact")
     df = add_row_features(df)
     df = add_profiles(df, user_profile(ledger, profile_cutoff))
     df = add_ratios(df)
-    return df.select(*BASE_COLUMNS, *DERIVED_COLUMNS)
+    return df.select(*base, *DERIVED_COLUMNS)
 
 
 def add_features_with_profile(

@@ -8,6 +8,9 @@ lost executors without redoing upstream work).
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType
@@ -16,7 +19,7 @@ from payrisk import config
 from payrisk.operators import curves, model, thresholds
 from payrisk.operators import features as feat
 from payrisk.operators import profiling
-from payrisk.session import join_path, work_dir
+from payrisk.session import join_path, output_dir, work_dir
 from payrisk.sources import stage, tables
 
 PREPARED_SCHEMA = StructType(tables.TRANSFER_SCHEMA.fields + [StructField("split", StringType())])
@@ -51,8 +54,8 @@ def prepare(spark: SparkSession, tables_dir: str, out_dir: str, periods: config.
 
 
 def prepare_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "prepare")
-    paths = prepare(spark, tables_dir, out)
+    """Save both logs as prepared tables, replacing earlier ones, and return the transfers."""
+    paths = prepare(spark, tables_dir, output_dir(spark, "prepared", tables_dir))
     return stage.read_table(spark, paths["transfers"], PREPARED_SCHEMA)
 
 
@@ -75,18 +78,25 @@ def report_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage.read_report(spark, path, EDA_SCHEMA)
 
 
-def write_features(spark: SparkSession, tables_dir: str, out_dir: str, max_rows: int = config.MAX_GROUP_ROWS) -> dict[str, str]:
+def eda_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile both logs, save the profile as a JSON report and return it."""
+    path = join_path(output_dir(spark, "profile", tables_dir), "eda_summary")
+    stage.write_report(profiling.eda_summary(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir)), path)
+    return stage.read_report(spark, path, EDA_SCHEMA)
+
+
+def write_features(transfers: DataFrame, ledger: DataFrame, out_dir: str, max_rows: int = config.MAX_GROUP_ROWS) -> dict[str, str]:
     """Features over the whole log, then train/val/test rows only; table and ordered feature list."""
-    full = feat.add_features(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir), max_rows=max_rows)
-    rows = feat.modelling_rows(full)
+    rows = feat.modelling_rows(feat.add_features(transfers, ledger, max_rows=max_rows))
     paths = {"features": join_path(out_dir, "features"), "feature_list": join_path(out_dir, "feature_columns")}
     stage.write_table(rows, paths["features"])
-    stage.write_names(spark, feat.feature_columns(rows), paths["feature_list"])
+    stage.write_names(transfers.sparkSession, feat.feature_columns(rows), paths["feature_list"])
     return paths
 
 
 def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    paths = write_features(spark, tables_dir, work_dir(spark, "features"))
+    logs = tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir)
+    paths = write_features(*logs, output_dir(spark, "features", tables_dir))
     df = spark.read.parquet(paths["features"]).select(*feat.BASE_COLUMNS, *feat.DERIVED_COLUMNS)
     return df, stage.read_names(spark, paths["feature_list"])
 
@@ -135,8 +145,8 @@ def feature_stats_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str, splits: tuple[str, ...] = (config.TRAIN,)) -> DataFrame:
-    df, _ = _features(spark, tables_dir)
-    return model.class_weights(_split(df, *splits))
+    rows = tables.transfers(spark, tables_dir).select("EventTime", "IsFraud")
+    return model.class_weights(_split(feat.add_split(rows), *splits))
 
 
 def _coefficients_frame(spark: SparkSession, m) -> DataFrame:
@@ -236,7 +246,7 @@ def train_and_evaluate(
     test_scored = model.score(final, test).select("IsFraud", "score").persist()
     test_metrics = evaluate(test_scored, threshold)
     test_scored.unpersist()
-    stage.save_model(final, threshold, join_path(out_dir, "final_model"))
+    stage.publish_model(final, threshold, join_path(out_dir, "model_store"))
 
     summary = {
         r["split"]: (r["rows"], r["fraud_count"], r["fraud_rate"])
@@ -267,17 +277,17 @@ def train_and_evaluate(
 
 def train_and_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, names = _features(spark, tables_dir)
-    return train_and_evaluate(spark, df, names, work_dir(spark, "train"))
+    return train_and_evaluate(spark, df, names, output_dir(spark, "train", tables_dir))
 
 
 def run_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare, profile, build features, train and evaluate in one session; returns the run report."""
-    out = work_dir(spark, "pipeline")
-    prepare(spark, tables_dir, out)
-    eda = profiling.eda_summary(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir))
-    stage.write_report(eda, join_path(out, "eda_summary"))
+    out = output_dir(spark, "pipeline", tables_dir)
+    paths = prepare(spark, tables_dir, out)
+    transfers, ledger = stage.read_table(spark, paths["transfers"], PREPARED_SCHEMA), stage.read_table(spark, paths["ledger"])
+    stage.write_report(profiling.eda_summary(transfers, ledger), join_path(out, "eda_summary"))
     eda_row = stage.read_report(spark, join_path(out, "eda_summary"), EDA_SCHEMA).first().asDict()
-    paths = write_features(spark, tables_dir, out)
+    paths = write_features(transfers, ledger, out)
     df = spark.read.parquet(paths["features"])
     return train_and_evaluate(spark, df, stage.read_names(spark, paths["feature_list"]), out, eda_summary=eda_row)
 
@@ -299,13 +309,57 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, "_rid").select("TransferID", "score_before", "score_after", F.lit(t_after).alias("threshold_after"))
 
 
+def saved_model(spark: SparkSession, tables_dir: str, features: DataFrame, names: list[str]) -> tuple[PipelineModel, float]:
+    """The newest saved model for these tables and its threshold; trains and saves one only if there is none."""
+    out = output_dir(spark, "train", tables_dir)
+    found = stage.published_model(spark, join_path(out, "model_store"))
+    if found is None:
+        train_and_evaluate(spark, features, names, out)
+        found = stage.published_model(spark, join_path(out, "model_store"))
+    return found
+
+
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save as in train_and_evaluate, then load the saved model and threshold and flag test rows."""
+    """Flag the test rows with the saved model and threshold, and save the scored rows."""
     df, names = _features(spark, tables_dir)
-    out = work_dir(spark, "train")
-    train_and_evaluate(spark, df, names, out)
-    loaded, threshold = stage.load_model(spark, join_path(out, "final_model"))
-    scored = model.score(loaded, _split(df, config.TEST))
-    return scored.select(
+    loaded, threshold = saved_model(spark, tables_dir, df, names)
+    scored = model.score(loaded, _split(df, config.TEST)).select(
         "TransferID", "IsFraud", "score", F.lit(threshold).alias("threshold"), (F.col("score") >= F.lit(threshold)).cast("int").alias("flag")
     )
+    return stage.read_table(spark, stage.write_table(scored, join_path(output_dir(spark, "scored", tables_dir), "test"), None))
+
+
+def score_reasons(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every test row its score by the final model and the k features that raise its log-odds most."""
+    df, names = _features(spark, tables_dir)
+    final = model.fit(_split(df, config.TRAIN, config.VAL), names)
+    return model.reasons(final, _split(df, config.TEST), names, k).select("TransferID", "score", "rank", "feature", "contribution")
+
+
+BACKTEST_SCHEMA = "period_start timestamp, train_rows long, rows long, fraud_count long, roc_auc double, average_precision double"
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str, first: dt.datetime = config.TRAIN_END, days: int = 7) -> DataFrame:
+    """For each period of `days` from `first` on, fit on all earlier rows and evaluate on the period's own.
+
+    All fits read one saved feature table. Both measures are null if the rows
+    fitted on lack a class; ROC-AUC is null if the period lacks one, average
+    precision if it has no fraud.
+    """
+    df, names = _features(spark, tables_dir)
+    number = F.floor((F.unix_micros("EventTime") - int(first.timestamp()) * 10**6) / F.lit(days * 86400 * 10**6)).cast("long")
+    df = df.withColumn("_period", F.greatest(number, F.lit(-1)))
+    counts = df.groupBy("_period").agg(F.count("*").alias("n"), F.sum("IsFraud").alias("frauds")).orderBy("_period").collect()
+    out, rows, frauds = [], 0, 0
+    for period in counts:
+        if period["_period"] >= 0:
+            auc = precision = None
+            if 0 < frauds < rows:
+                scored = model.score(model.fit(df.where(F.col("_period") < period["_period"]), names), df.where(F.col("_period") == period["_period"]))
+                found = evaluate(scored, 0.5)
+                auc = found["roc_auc"] if 0 < period["frauds"] < period["n"] else None
+                precision = found["average_precision"] if period["frauds"] else None
+            start = first + dt.timedelta(days=days * period["_period"])
+            out.append((start, rows, period["n"], period["frauds"], auc, precision))
+        rows, frauds = rows + period["n"], frauds + period["frauds"]
+    return spark.createDataFrame(out, BACKTEST_SCHEMA)

@@ -39,10 +39,6 @@ def top_merchant_types(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return profiling.top_merchant_types(tables.ledger(spark, tables_dir), k)
 
 
-def eda_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.eda_summary(tables.transfers(spark, tables_dir), tables.ledger(spark, tables_dir))
-
-
 def log_quality_counts(spark: SparkSession, tables_dir: str, late_hours: float = 24.0) -> DataFrame:
     raw_t = spark.read.parquet(table_path(tables_dir, "p2p_transfers"))
     raw_l = spark.read.parquet(table_path(tables_dir, "bank_transactions"))
@@ -82,21 +78,3 @@ def ledger_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     led = tables.ledger(spark, tables_dir)
     order = [F.col(c).asc_nulls_last() for c in LEDGER_ORDER]
     return with_positions(led, "EventTime", order).select("position", "UserID", *LEDGER_ORDER[:1], *LEDGER_ORDER[2:])
-
-
-def scan_transfers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrisk.sources import csv_lines
-
-    return csv_lines.scan_transfers(tables.log_lines(spark, tables_dir))
-
-
-def scan_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrisk.sources import csv_lines
-
-    return csv_lines.scan_ledger(tables.log_lines(spark, tables_dir))
-
-
-def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrisk.sources import csv_lines
-
-    return csv_lines.quarantine(tables.log_lines(spark, tables_dir))

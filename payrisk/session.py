@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -55,6 +56,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/payrisk/{job}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder for a job's outputs from one folder of tables; each run of the job replaces or continues them.
+
+    It lies under spark.checkpoint.dir itself, not under the folder that Spark
+    makes there for each application, so a later application finds it again.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return join_path(root, "payrisk", "outputs", name, job)
+
+
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 

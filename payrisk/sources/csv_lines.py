@@ -29,7 +29,6 @@ LEDGER_FILES = "trans_log_"
 # Typed columns each kind of file yields, with their converters.
 TRANSFER_COLUMNS = ["EventTime", "UserID", "RecipientID", "Amount", "Currency", "IsFraud"]
 LEDGER_COLUMNS = ["UserID", "EventTime", "MerchantID", "MerchantType", "Amount", "Country", "TransactionSuccessful"]
-LEDGER_CHECKED_ONLY = ["CardID", "Currency"]
 
 
 def _unquote(c: Column) -> Column:
@@ -38,7 +37,8 @@ def _unquote(c: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.transform(F.split(line, FIELD_SPLIT), _unquote)
+    quoted = F.transform(F.split(line, FIELD_SPLIT), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _to_timestamp(v: Column) -> Column:
@@ -65,40 +65,34 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 0).select("file_name", split_fields(F.col("line")).alias("_header"))
 
 
-def _parse(lines: DataFrame, header_table: DataFrame, prefix: str, returned: list[str], checked_only: list[str]) -> DataFrame:
+def _parse(lines: DataFrame, header_table: DataFrame, prefix: str, returned: list[str]) -> DataFrame:
     data = lines.where(F.col("file_name").startswith(prefix) & (F.col("line_no") >= 1) & (F.col("line") != ""))
     h = header_table.where(F.col("file_name").startswith(prefix))
-    df = data.join(h, "file_name", "left").withColumn("_fields", split_fields(F.col("line")))
+    # Generating one row from a one-element array keeps Spark from splitting and converting a line again for every later use.
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("_fields")
+    df = data.join(h, "file_name", "left").select("file_name", "line_no", "line", "_header", fields)
     header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
-    count_ok = F.size(F.col("_fields")) == F.size(header)
-    raw, typed, bad = {}, {}, []
+    typed, bad = [], []
     for name in returned:
         pos = F.array_position(header, F.lit(name))
         value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         value = F.when(~value.isin(*MISSING_MARKERS), value)
-        raw[name] = value
-        conv = CONVERTERS.get(name)
-        typed[name] = conv(value) if conv else value
-        bad.append(F.when(value.isNotNull() & typed[name].isNull(), F.struct(pos.alias("p"), F.lit(name).alias("c"))))
+        converted = CONVERTERS[name](value) if name in CONVERTERS else value
+        typed.append(converted.alias(name))
+        bad.append(F.when(value.isNotNull() & converted.isNull(), F.struct(pos.alias("p"), F.lit(name).alias("c"))))
     first_bad = F.array_min(F.filter(F.array(*bad), lambda x: x.isNotNull()))
-    df = df.select(
-        "file_name",
-        "line_no",
-        "line",
-        count_ok.alias("_count_ok"),
-        first_bad["c"].alias("_bad_column"),
-        *[typed[n].alias(n) for n in returned],
-    )
-    return df
+    count_ok = F.size(F.col("_fields")) == F.size(header)
+    parsed = F.struct(count_ok.alias("_count_ok"), first_bad["c"].alias("_bad_column"), *typed)
+    return df.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
 def parse_transfers(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """All non-empty transfer data lines with their typed fields and checks (before the good/bad split)."""
-    return _parse(lines, header_table if header_table is not None else headers(lines), TRANSFER_FILES, TRANSFER_COLUMNS, [])
+    return _parse(lines, header_table if header_table is not None else headers(lines), TRANSFER_FILES, TRANSFER_COLUMNS)
 
 
 def parse_ledger(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
-    return _parse(lines, header_table if header_table is not None else headers(lines), LEDGER_FILES, LEDGER_COLUMNS, LEDGER_CHECKED_ONLY)
+    return _parse(lines, header_table if header_table is not None else headers(lines), LEDGER_FILES, LEDGER_COLUMNS)
 
 
 def good_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:

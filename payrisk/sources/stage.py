@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,3 +68,36 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, float]:
     model = PipelineModel.load(join_path(path, "model"))
     threshold = spark.read.schema("meta string, threshold double").json(join_path(path, "threshold")).first()["threshold"]
     return model, float(threshold)
+
+
+def publish_model(model: PipelineModel, threshold: float, path: str) -> int:
+    """Save a model and its threshold as the next version in a model store; returns its number.
+
+    The threshold is written last, and only versions that have one are ever
+    loaded, so readers see the old model and threshold or the new ones, never a mix.
+    """
+    spark = SparkSession.getActiveSession()
+    version = (latest_version(spark, path) or 0) + 1
+    model.write().overwrite().save(join_path(path, "models", str(version)))
+    row = spark.createDataFrame([(float(threshold),)], "threshold double")
+    row.coalesce(1).write.mode("overwrite").json(join_path(path, "thresholds", f"version={version}"))
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest complete model of a store, None for an empty or missing one."""
+    try:
+        return spark.read.schema("threshold double, version int").json(join_path(path, "thresholds")).agg({"version": "max"}).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def published_model(spark: SparkSession, path: str) -> tuple[PipelineModel, float] | None:
+    """The newest model of a store and its threshold, None without any."""
+    version = latest_version(spark, path)
+    if version is None:
+        return None
+    row = spark.read.schema("threshold double").json(join_path(path, "thresholds", f"version={version}")).first()
+    return PipelineModel.load(join_path(path, "models", str(version))), float(row["threshold"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.history import amount_units
-from payrisk.session import join_path, work_dir
+from payrisk.session import join_path, output_dir
 from payrisk.sources.tables import TRANSFER_SCHEMA
 from payrisk.streaming.common import table_stream
 
@@ -38,7 +38,7 @@ def hourly_counts(transfers: DataFrame, amount_scale: int = 2) -> DataFrame:
 
 
 def stream_hourly_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_hourly")
+    out = output_dir(spark, "stream_hourly", tables_dir)
     source = table_stream(spark, tables_dir, "p2p_transfers", TRANSFER_SCHEMA)
     counts = hourly_counts(source)
     target = join_path(out, "hourly")

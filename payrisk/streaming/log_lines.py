@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.session import join_path, work_dir
+from payrisk.session import join_path, output_dir
 from payrisk.sources import csv_lines
 from payrisk.sources.tables import LOG_LINE_SCHEMA
 from payrisk.streaming.common import read_batches, run_to_end, table_stream, write_batch
@@ -56,7 +56,7 @@ def output(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def stream_scan_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log_lines table through the loader and return the typed transfers."""
-    out = work_dir(spark, "stream_log_lines")
+    out = output_dir(spark, "stream_log_lines", tables_dir)
     load_stream(spark, table_stream(spark, tables_dir, "log_lines", LOG_LINE_SCHEMA), out)
     cols = ["file_name", "line_no", *csv_lines.TRANSFER_COLUMNS]
     return output(spark, out, "transfers").select(*cols)

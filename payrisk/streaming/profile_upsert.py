@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from payrisk import config
 from payrisk.operators.history import amount_units
 from payrisk.operators.profile import ledger_history
-from payrisk.session import join_path, work_dir
+from payrisk.session import join_path, output_dir
 from payrisk.sources.tables import LEDGER_SCHEMA
 from payrisk.streaming.common import batch_path, read_batches, run_to_end, table_stream, write_batch
 
@@ -102,5 +102,5 @@ def upsert_stream(spark: SparkSession, source: DataFrame, out: str, cutoff: dt.d
 
 
 def stream_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_profile")
+    out = output_dir(spark, "stream_profile", tables_dir)
     return upsert_stream(spark, table_stream(spark, tables_dir, "bank_transactions", LEDGER_SCHEMA), out)
