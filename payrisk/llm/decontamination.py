@@ -38,10 +38,21 @@ def _table(characters: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(characters))
 
 
-_DIGIT, _UPPER = _table(b"0123456789"), _table(bytes(range(65, 91)))
+_DIGIT = _table(b"0123456789")
 _EDGE, _STOP = _table(b".,;:!?\"'()[]"), _table(b".!?:")
 
 
+# Which code points below 65,536 are capitals, in any script.
+_CAPITAL = np.array([chr(c) != chr(c).lower() for c in range(1 << 16)])
+
+
+def _capitalised(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which of the words that begin at these bytes of UTF-8 text begin with a capital."""
+    first, second, third = (data[np.minimum(start + i, len(data) - 1)].astype(np.int64) for i in range(3))
+    two, three = (first & 0x1F) << 6 | second & 0x3F, (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    return _CAPITAL[np.select([first < 0x80, first < 0xE0, first < 0xF0], [first, two, three], 0)]
+
+
 def _trimmed(part: ta.Slice, found: ta.Words) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and ends without the punctuation around it."""
     start, end = found.start.copy(), found.end.copy()
@@ -68,7 +79,7 @@ def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text: its tokens (word hashes or placeholders), and the hashes of the words they stand for.
 
     Words lose their case and the punctuation at both ends. A word with a digit
-    is a number; a capitalised word that does not begin a sentence is a name; a
+    is a number; a word with a capital of any script that does not begin a sentence is a name; a
     unit counts after a number only. Neighbouring names are one placeholder.
     """
     units = np.sort(_hash_words([" ".join(UNITS)]))
@@ -86,7 +97,7 @@ def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         inside = np.zeros(len(start), bool)
         inside[1:] = ~_STOP[part.data[found.end[:-1] - 1]] & (breaks[found.start[1:]] == breaks[found.start[:-1]])
         inside[found.cuts[:-1][found.cuts[:-1] < len(start)]] = False
-        name = inside & ~number & _UPPER[part.data[start]]
+        name = inside & ~number & _capitalised(part.data, start)
         unit = np.zeros(len(start), bool)
         unit[1:] = number[:-1] & inside[1:] & (units[np.minimum(np.searchsorted(units, codes[1:]), len(units) - 1)] == codes[1:])
         tokens = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, codes)))

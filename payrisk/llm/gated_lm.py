@@ -5,14 +5,18 @@ predicts a class for the next word and, for frequent words, the word within its
 class; other words share one class and are told apart by their counts. Tasks
 train copies of one network on their own documents by truncated backpropagation
 and the copies are averaged. Counts of all words are aggregated by Spark; only
-a fixed number of frequent words is sent to the tasks, the rest are joined.
+a bounded number of frequent words is sent to the tasks, the rest are joined.
+The number of classes, and of words in each, grows with the fourth root of the
+vocabulary, so a larger corpus gets a larger output layer.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,38 +27,43 @@ from payrisk.llm.table_sums import SCHEMA, blocks_of, total_table
 
 FOLDS, HELD_OUT = 7, 2
 HIDDEN = 16
-CLASSES, CLASS_WORDS = 32, 32
-TOP = CLASSES * CLASS_WORDS
-INPUTS = 4096
 FREQUENT = 1 << 18
 LANES, WINDOW = 256, 24
 WARM_DOCS = 2000
 END = np.uint64(0x9E3779B97F4A7C15)
 
-SHAPES = {
-    "read": (INPUTS, 3 * HIDDEN),
-    "keep": (HIDDEN, 3 * HIDDEN),
-    "classes": (HIDDEN + 1, CLASSES + 1),
-    "words": (CLASSES, HIDDEN + 1, CLASS_WORDS),
-}
 
 
-def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
+def class_count(vocabulary: int) -> int:
+    """Number of word classes, which is also the number of words in each."""
+    return 16 + math.ceil(vocabulary**0.25 / 2)
+
+
+def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "read": (4 * classes**2, 3 * HIDDEN),
+        "keep": (HIDDEN, 3 * HIDDEN),
+        "classes": (HIDDEN + 1, classes + 1),
+        "words": (classes, HIDDEN + 1, classes),
+    }
+
+
+def unpack(flat: np.ndarray, classes: int) -> dict[str, np.ndarray]:
     """Views of the network's parameters in one flat array."""
     parts, at = {}, 0
-    for name, shape in SHAPES.items():
+    for name, shape in _shapes(classes).items():
         size = int(np.prod(shape))
         parts[name] = flat[at : at + size].reshape(shape)
         at += size
     return parts
 
 
-def new_network(counts: np.ndarray) -> np.ndarray:
-    """Random weights; output biases start at the words' own frequencies. counts: TOP words, then all others together."""
-    flat = np.random.default_rng(0).normal(0, 0.1, sum(int(np.prod(s)) for s in SHAPES.values())).astype(np.float32)
-    net = unpack(flat)
-    grouped = counts[:TOP].reshape(CLASSES, CLASS_WORDS) + 0.5
-    net["classes"][-1] = np.log(np.append(grouped.sum(axis=1), counts[TOP] + 0.5) / (counts.sum() + 1))
+def new_network(counts: np.ndarray, classes: int) -> np.ndarray:
+    """Random weights; output biases start at the words' own frequencies. counts: words of the classes, then all others together."""
+    flat = np.random.default_rng(0).normal(0, 0.1, sum(int(np.prod(s)) for s in _shapes(classes).values())).astype(np.float32)
+    net = unpack(flat, classes)
+    grouped = counts[:-1].reshape(classes, classes) + 0.5
+    net["classes"][-1] = np.log(np.append(grouped.sum(axis=1), counts[-1] + 0.5) / (counts.sum() + 1))
     net["words"][:, -1] = np.log(grouped / grouped.sum(axis=1, keepdims=True))
     return flat
 
@@ -78,8 +87,9 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _outputs(net: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each target (its rank, TOP for all rarer words); with slopes, also the error's slope by state."""
-    group = targets // CLASS_WORDS
+    """Natural log probability of each target (its rank; all rarer words share the one after the last class); with slopes, also the error's slope by state."""
+    classes = len(net["words"])
+    group = targets // classes
     rows = np.arange(len(targets))
     chance = _log_softmax(states @ net["classes"][:-1] + net["classes"][-1])
     logs = chance[rows, group]
@@ -91,12 +101,12 @@ def _outputs(net: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray
         slopes["classes"][-1] += error.sum(axis=0)
         back = error @ net["classes"][:-1].T
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
+    cuts = np.searchsorted(group[order], np.arange(classes + 1))
+    for c in range(classes):
         own = order[cuts[c] : cuts[c + 1]]
         if not len(own):
             continue
-        place = targets[own] % CLASS_WORDS
+        place = targets[own] % classes
         chance = _log_softmax(states[own] @ net["words"][c, :-1] + net["words"][c, -1])
         logs[own] += chance[np.arange(len(own)), place]
         if slopes is not None:
@@ -111,15 +121,15 @@ def _outputs(net: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray
 class Trainer:
     """Truncated backpropagation over windows of parallel lanes, with per-parameter step sizes."""
 
-    def __init__(self, flat: np.ndarray, rate: float) -> None:
-        self.flat, self.rate = flat.copy(), rate
-        self.net = unpack(self.flat)
+    def __init__(self, flat: np.ndarray, classes: int, rate: float) -> None:
+        self.flat, self.classes, self.rate = flat.copy(), classes, rate
+        self.net = unpack(self.flat, classes)
         self.spread = np.full(len(flat), 1e-6, np.float32)
 
     def window(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Learn from a window (time, lane); starts marks first words of documents, before which the state is empty."""
         slope = np.zeros_like(self.flat)
-        slopes = unpack(slope)
+        slopes = unpack(slope, self.classes)
         before, kept = [], []
         for t in range(len(inputs)):
             state = np.where(starts[t][:, None], np.float32(0), state)
@@ -164,9 +174,8 @@ class Trainer:
         return len(inputs)
 
 
-def score_documents(flat: np.ndarray, tokens: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def score_documents(net: dict[str, np.ndarray], tokens: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Log10 probability of each document's targets; all documents advance together, each with its own state."""
-    net = unpack(flat)
     lengths = np.array([len(x[0]) for x in tokens])
     order = np.argsort(-lengths, kind="stable")
     starts = np.cumsum([0, *lengths[:-1]])[order]
@@ -213,10 +222,26 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """code and n of the words above the lowest count that at most `most` words reach, most frequent first.
+
+    The limit comes from a small table of rounded counts, so that only the words themselves are brought together.
+    """
+    size = F.floor(F.log2("n") * 8)
+    cut, total = 0, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        total += row["words"]
+        if total > most:
+            cut = row["size"] + 1
+            break
+    return counts.where(size >= cut).toPandas().sort_values(["n", "code"], ascending=[False, True])
+
+
 class Vocabulary:
-    """The most frequent words, sorted by hash, with counts and ranks."""
+    """The most frequent words, sorted by hash, with counts and ranks, and the number of classes of the first of them."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, classes: int) -> None:
+        self.classes = classes
         order = np.argsort(codes)
         self.codes, self.counts, self.ranks = codes[order], counts[order], order
 
@@ -230,8 +255,9 @@ class Vocabulary:
 
     def tokens(self, codes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Network inputs (own rows for frequent words, shared ones for others) and targets."""
-        shared = TOP + (codes % np.uint64(INPUTS - TOP)).astype(np.int64)
-        return np.where(ranks < TOP, ranks, shared), np.minimum(ranks, TOP)
+        named = self.classes**2
+        shared = named + (codes % np.uint64(3 * named)).astype(np.int64)
+        return np.where(ranks < named, ranks, shared), np.where(ranks < named, ranks, named)
 
 
 def _trained(texts: DataFrame, words: Vocabulary, flat: np.ndarray, rate: float) -> np.ndarray:
@@ -240,7 +266,7 @@ def _trained(texts: DataFrame, words: Vocabulary, flat: np.ndarray, rate: float)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
-        trainer, seen = Trainer(flat, rate), 0
+        trainer, seen = Trainer(flat, words.classes, rate), 0
         for batch in batches:
             for part in _documents(batch.column(0)):
                 seen += trainer.learn([words.tokens(codes, words.find(codes)[0]) for codes in part])
@@ -262,20 +288,24 @@ def score_corpus(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT)
     training = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counts = settle(word_counts(training))
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(frequent).toPandas()
+    top = _frequent_words(counts, frequent)
     codes, often = top["code"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    words = Vocabulary(codes, often)
-    named = np.zeros(TOP + 1)
-    named[: min(TOP, len(often))] = often[:TOP]
-    named[TOP] = sums["n"] - named[:TOP].sum()
-
-    sample = training.orderBy(F.xxhash64("text")).limit(WARM_DOCS)
-    flat = _trained(sample.coalesce(1), words, new_network(named), 0.05)
+    classes = class_count(sums["v"])
+    words, n_named = Vocabulary(codes, often, classes), classes**2
+    named = np.zeros(n_named + 1)
+    named[: min(n_named, len(often))] = often[:n_named]
+    named[-1] = sums["n"] - named[:-1].sum()
+
+    # Every text adds one end, so its count is that of the texts.
+    texts = int(often[codes == END].sum()) or 1
+    chosen = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 40)) < int(min(1, WARM_DOCS / texts) * (1 << 40))
+    flat = _trained(training.where(chosen).repartition(1), words, new_network(named, classes), 0.05)
     flat = _trained(training, words, flat, 0.02)
     shared = docs.sparkSession.sparkContext.broadcast((words, flat))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
+        net = unpack(flat, words.classes)
         for batch in batches:
             found = [d for part in _documents(batch.column(2)) for d in part]
             if not found:
@@ -285,14 +315,14 @@ def score_corpus(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT)
             ranks, often = words.find(codes)
             cuts = np.cumsum(sizes)[:-1]
             inputs, targets = words.tokens(codes, ranks)
-            scores = score_documents(flat, list(zip(np.split(inputs, cuts), np.split(targets, cuts))))
+            scores = score_documents(net, list(zip(np.split(inputs, cuts), np.split(targets, cuts))))
             owner, logs, known = np.repeat(np.arange(len(found)), sizes), np.log10(often + 1), often > 0
-            tail = known & (ranks >= TOP)
+            tail = known & (ranks >= n_named)
             rest = [codes[~known].view(np.int64), np.append(0, np.cumsum(np.bincount(owner[~known], minlength=len(found))))]
             columns = [
                 *batch.columns[:2],
                 pa.array(sizes),
-                *(pa.array(np.bincount(owner, x, minlength=len(found)).astype(np.int64)) for x in (known, ranks >= TOP)),
+                *(pa.array(np.bincount(owner, x, minlength=len(found)).astype(np.int64)) for x in (known, ranks >= n_named)),
                 *(pa.array(np.bincount(owner, x, minlength=len(found))) for x in (logs, logs * tail)),
                 pa.array(scores),
                 pa.ListArray.from_arrays(pa.array(rest[1].astype(np.int32)), pa.array(rest[0])),
@@ -307,7 +337,7 @@ def score_corpus(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT)
     rare = rare.join(counts, "code").groupBy("row").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
     out = scored.drop("rare").join(rare, "row", "left").fillna(0, ["times", "more"])
     all_words = float(np.log10(sums["n"] + sums["v"] + 1))
-    tail_words = float(np.log10(named[TOP] + max(sums["v"] - TOP, 0) + 1))
+    tail_words = float(np.log10(named[-1] + max(sums["v"] - n_named, 0) + 1))
     return out.select(
         "doc_id",
         "held_out",

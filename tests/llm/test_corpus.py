@@ -275,3 +275,11 @@ def test_stages_on_empty_tables(spark, empty):
         assert got.count() == 0
     assert gated_lm.score_corpus(empty.withColumn("held_out", F.lit(False)), empty).count() == 0
     assert licence_scan.find_licences(empty, licence_scan.known_digests(spark)).count() == 0
+
+
+def test_changed_names_are_found_in_every_script(spark):
+    item = "On Monday the baker {} sold 12 fresh loaves to the teacher {} for three coins each; how many coins did the baker get?"
+    docs = [(1, "Puzzle. " + item.format("Maria", "Peter")), (2, "Puzzle. " + item.format("Жанна", "Ωmega")), (3, "The baker sold loaves to a teacher.")]
+    items = spark.createDataFrame([(1, item.format("Élodie", "Özil"))], "item_id long, text string")
+    leaks = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert {r["doc_id"] for r in leaks.collect()} == {1, 2}
