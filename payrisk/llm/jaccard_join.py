@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
-from payrisk.llm.components import connected_components
-from payrisk.llm.frames import ids_and_texts, read_table, settle, spare_name, spread
+from payrisk.llm.frames import ids_and_texts, read_table, spare_name
 from payrisk.llm.table_sums import SCHEMA, blocks_of, total_table
+from payrisk.operators.components import connected_components
+from payrisk.sources.steps import settle, spread
 
 COUNTERS = 1 << 20
 REPEATED = 1 << 20

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.frames import BROADCAST_ROWS, read_table, settle, spare_name, spread
+from payrisk.llm.frames import read_table, spare_name
+from payrisk.sources.steps import BROADCAST_ROWS, settle, spread
 
 MIN_WORDS = 5
 MIN_CHARS = 10

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.frames import count_words, read_table, settle
+from payrisk.llm.frames import count_words, read_table
+from payrisk.sources.steps import settle
 
 WEIGHTS = (5, 2, 1)
 MOST = 3

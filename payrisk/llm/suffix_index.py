@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import text_arrays as ta
-from payrisk.llm.frames import BROADCAST_ROWS, read_table, settle, spread
+from payrisk.llm.frames import read_table
+from payrisk.sources.steps import BROADCAST_ROWS, settle, spread
 
 LENGTH = 100
 ANCHOR = 40
