@@ -68,14 +68,9 @@ def add_features(
     return df.select(*base, *DERIVED_COLUMNS)
 
 
-def add_features_with_profile(
-    transfers: DataFrame, profile: DataFrame, periods: config.Periods = config.Periods(), max_rows: int = config.MAX_GROUP_ROWS
-) -> DataFrame:
-    """The 29 derived columns given an already computed ledger profile; helper _rid kept."""
-    df = add_split(transfers, periods)
-    df = add_history(df, max_rows=max_rows).drop("_t", "_cents", "first_contact")
-    df = add_row_features(df)
-    df = add_profiles(df, profile)
+def complete_features(with_history: DataFrame, profile: DataFrame, periods: config.Periods = config.Periods()) -> DataFrame:
+    """The 29 derived columns of rows that have their history columns, given a ledger profile; _rid is kept."""
+    df = add_profiles(add_row_features(add_split(with_history, periods)), profile)
     return add_ratios(df).select(*BASE_COLUMNS, "_rid", *DERIVED_COLUMNS)
 
 

@@ -35,6 +35,8 @@ MICROS = "_t"
 CENTS = "_cents"
 ONE = "_one"
 FIRST_CONTACT = "first_contact"
+# What is added up over the earlier rows of a party.
+PARTY_SUMS = [ONE, CENTS, FIRST_CONTACT]
 
 
 def history_order(roles: config.TransferRoles) -> list[str]:
@@ -76,20 +78,27 @@ def add_party_history(
     df: DataFrame, key: str, prefix: str, unique_name: str, roles: config.TransferRoles, hot: DataFrame | None, max_rows: int, amount_scale: int = 2
 ) -> DataFrame:
     """Running history of ``key`` over strictly earlier rows; df carries the first_contact flag."""
-    c = running_totals(df, [key], history_order(roles), [ONE, CENTS, FIRST_CONTACT], [MICROS], hot, max_rows)
+    totals = running_totals(df, [key], history_order(roles), PARTY_SUMS, [MICROS], hot, max_rows)
+    return party_columns(totals, key, prefix, unique_name, roles, amount_scale)
+
+
+def party_columns(
+    totals: DataFrame, key: str, prefix: str, unique_name: str, roles: config.TransferRoles = config.TransferRoles(), amount_scale: int = 2
+) -> DataFrame:
+    """The history columns of ``key``, made from the before_ totals of its earlier rows, which are dropped."""
     key_ok = F.col(key).isNotNull()
     amount_ok = F.col(roles.amount).isNotNull()
     n = F.col(f"before_{ONE}")
     total = F.col(f"before_{CENTS}").cast("double") / F.lit(float(10**amount_scale))
     hours = (F.col(MICROS) - F.col(f"before_{MICROS}")) / F.lit(MICROS_PER_HOUR)
     out = (
-        c.withColumn(f"{prefix}_prev_count", F.when(key_ok, n).cast("long"))
+        totals.withColumn(f"{prefix}_prev_count", F.when(key_ok, n).cast("long"))
         .withColumn(f"{prefix}_prev_amount_sum", F.when(key_ok & amount_ok, total))
         .withColumn(f"{prefix}_prev_amount_mean", F.when(key_ok & amount_ok & (n > 0), total / n))
         .withColumn(f"{prefix}_hours_since_prev", F.when(key_ok, hours))
         .withColumn(f"{prefix}_prev_unique_{unique_name}", F.when(key_ok, F.col(f"before_{FIRST_CONTACT}")).cast("long"))
     )
-    return out.drop(*[f"before_{x}" for x in (ONE, CENTS, FIRST_CONTACT, MICROS)])
+    return out.drop(*[f"before_{x}" for x in (*PARTY_SUMS, MICROS)])
 
 
 SENDER_COLUMNS = [
