@@ -12,6 +12,8 @@ import datetime as dt
 import gzip
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.frames import read_table
 from payrisk.session import work_dir
+from payrisk.sources.steps import settle, spread
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 4000
+FILE_BYTES = 256 << 20
 
 
 def base32(digits: Column) -> Column:
@@ -41,8 +44,10 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     Of the records with one digest and at least min_bytes of payload, the one
     with the largest page_id is the response and has no refers_to, nor have rows
     that repeat its page_id. Only page ids, urls and digests are aggregated by
-    digest. A null html counts as empty. Without any page_id in a group, all of
-    it are responses.
+    digest, and only digests that occur more than once are joined to the pages, so
+    payloads stay where they are read while those digests are few enough to
+    broadcast. A null html counts as empty. Without any page_id in a group, all
+    of it are responses.
     """
     rows = pages.select(
         pages["page_id"].cast("long").alias("page_id"),
@@ -50,9 +55,10 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         F.coalesce(pages["html"].cast("string"), F.lit("")).alias("payload"),
     )
     rows = rows.withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("sha1", F.sha1(F.col("payload").cast("binary")))
-    headers = rows.where((F.col("bytes") >= min_bytes) & F.col("page_id").isNotNull())
-    originals = headers.groupBy("sha1").agg(F.max("page_id").alias("original_id"), F.max_by("url", "page_id").alias("original_url"))
-    revisits = (F.col("bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("original_id"))
+    by_digest = rows.where(F.col("bytes") >= min_bytes).groupBy("sha1")
+    originals = by_digest.agg(F.count("*").alias("n"), F.max("page_id").alias("original_id"), F.max_by("url", "page_id").alias("original_url"))
+    originals = spread(settle(originals.where("n > 1 and original_id is not null").drop("n")))
+    revisits = F.col("original_id").isNotNull() & (F.col("bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("original_id"))
     return rows.join(originals, "sha1", "left").select(
         "page_id", "url", "payload", "bytes", "sha1",
         F.when(revisits, F.col("original_id")).alias("refers_to"),
@@ -70,8 +76,14 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_archives(records: DataFrame, path: str, written_at: dt.datetime) -> None:
-    """Write resolved records as gzipped WARC files; a revisit keeps its HTTP header but not the payload."""
+def records_per_file(pages: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many records of these pages' mean size make an archive of about file_bytes before compression, at least 1."""
+    mean = pages.agg(F.avg(F.octet_length(F.coalesce(pages["html"].cast("string"), F.lit(""))))).first()[0] or 0
+    return max(1, int(file_bytes / (mean + 1000)))
+
+
+def write_archives(records: DataFrame, path: str, written_at: dt.datetime, file_records: int = 4000) -> None:
+    """Write resolved records as gzipped WARC files of up to file_records; a revisit keeps its HTTP header but not the payload."""
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n")
@@ -94,21 +106,25 @@ def write_archives(records: DataFrame, path: str, written_at: dt.datetime) -> No
     )
     # The text writer ends every row with a line feed, the last byte of a record.
     rows = records.select(F.concat(head, block, F.lit("\r\n\r")).alias("value"))
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\n").option("compression", "gzip").text(path)
-
-
-def _records(whole: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and block of every record of one archive file."""
-    at = 0
-    while at < len(whole):
-        end = whole.index(b"\r\n\r\n", at)
-        lines = whole[at:end].decode().split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
+    rows.write.option("maxRecordsPerFile", file_records).option("lineSep", "\n").option("compression", "gzip").text(path)
+
+
+def _records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of every record of an archive, one at a time."""
+    while first := archive.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"not the start of a WARC record: {first[:40]!r}")
+        headers = {}
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError("archive ends within a record's header")
+            name, value = line.decode().removesuffix("\r\n").split(": ", 1)
+            headers[name] = value
         size = int(headers["Content-Length"])
-        yield headers, memoryview(whole)[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+        block = archive.read(size)
+        if len(block) != size or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"archive ends within record {headers['WARC-Record-ID']}")
+        yield headers, block
 
 
 def _page_number(record_id: str | None) -> int | None:
@@ -122,24 +138,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A response's digest is computed from its payload and must equal the one in its header.
     """
 
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"]
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
+
+    def listed(headers: dict[str, str], block: bytes) -> tuple:
+        http = block[:4096].split(b"\r\n\r\n", 1)[0]
+        size = int(http.rsplit(b"Content-Length: ", 1)[1])
+        digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+        if headers["WARC-Type"] == "response":
+            found = base64.b32encode(hashlib.sha1(memoryview(block)[len(http) + 4 :]).digest()).decode()
+            if found != digest:
+                raise ValueError(f"damaged payload in record {headers['WARC-Record-ID']}")
+        original = _page_number(headers.get("WARC-Refers-To"))
+        return _page_number(headers["WARC-Record-ID"]), size, digest, headers["WARC-Type"], original, headers.get("WARC-Target-URI")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for headers, block in _records(gzip.decompress(content.as_py())):
-                    http = bytes(block[:4096]).split(b"\r\n\r\n", 1)[0]
-                    size = int(http.rsplit(b"Content-Length: ", 1)[1])
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                    if headers["WARC-Type"] == "response":
-                        found = base64.b32encode(hashlib.sha1(block[len(http) + 4 :]).digest()).decode()
-                        if found != digest:
-                            raise ValueError(f"damaged payload in record {headers['WARC-Record-ID']}")
-                    original = _page_number(headers.get("WARC-Refers-To"))
-                    page = _page_number(headers["WARC-Record-ID"])
-                    rows.append((page, size, digest, headers["WARC-Type"], original, headers.get("WARC-Target-URI")))
-                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
-                names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds], names=names)
+                # Unpacked as it is read: only the packed file and one record are in memory.
+                with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                    rows = (listed(*record) for record in _records(archive))
+                    while some := list(islice(rows, 10_000)):
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names=names)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, target_uri string"
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
@@ -149,5 +169,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as deduplicated archives and list the records read back from them."""
     path = f"{work_dir(spark, 'page_archives')}/warc"
-    write_archives(resolve_revisits(read_table(spark, tables_dir, "pages")), path, dt.datetime.now(dt.timezone.utc))
+    pages = read_table(spark, tables_dir, "pages")
+    write_archives(resolve_revisits(pages), path, dt.datetime.now(dt.timezone.utc), records_per_file(pages))
     return read_archives(spark, path)

@@ -158,6 +158,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload[r["page_id"]]).digest()).decode()
 
 
+def test_archives_of_large_pages_hold_fewer_records(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "x" * 9000), (None, "v", "x" * 9000), (3, "w", None), (4, "w", "y" * 22000)], "page_id long, url string, html string")
+    assert warc.records_per_file(pages, 22_000) == 2
+    assert warc.records_per_file(pages.limit(0)) > 1 and warc.records_per_file(pages, 10) == 1
+    warc.write_archives(warc.resolve_revisits(pages.coalesce(1)), str(tmp_path / "warc"), dt.datetime(2024, 1, 1), 2)
+    assert len(list((tmp_path / "warc").glob("part-*"))) == 2
+    got = {r["page_id"]: (r["record_type"], r["refers_to"], r["payload_bytes"]) for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()}
+    assert got == {1: ("response", None, 9000), None: ("revisit", 1, 9000), 3: ("response", None, 0), 4: ("response", None, 22000)}
+
+
 def test_licences_in_other_spelling_are_found(spark):
     mit = dict((k, v) for k, v in reversed(licence_scan.KNOWN_LICENCES) if v.startswith("Permission is hereby"))["MIT"]
     rows = [(1, "Copyright (c) 2020 Some One\n\n" + mit.upper().replace(",", " ,")), (2, "Text.\nlicenced under the apache LICENCE, version 2.0"), (3, "A licence."), (4, None)]
