@@ -22,7 +22,7 @@ from payrisk.sources.steps import settle
 
 WEIGHTS = (5, 2, 1)
 MOST = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST) -> DataFrame:
