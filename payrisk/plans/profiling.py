@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import profile, profiling
+from payrisk.operators import profile, profiling, spending
 from payrisk.operators.ranks import with_positions
 from payrisk.sources import tables
 from payrisk.session import table_path
 
 
+def spending_by_fraud_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spending.spending_by_fraud_role(tables.ledger(spark, tables_dir), tables.transfers(spark, tables_dir))
+
+
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.class_distribution(tables.transfers(spark, tables_dir))
 

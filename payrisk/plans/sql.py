@@ -230,7 +230,17 @@ FROM (SELECT s.ModelVersion, k / 100.0 AS threshold,
         CAST(COUNT(*) FILTER (WHERE Score < k / 100.0 AND IsFraud = 0) AS BIGINT) AS tn
       FROM {_SCORED} s, range(0, 101) r(k) GROUP BY s.ModelVersion, k) g"""
 
+SPENDING_BY_FRAUD_ROLE = f"""SELECT fraud_role, MerchantType, COUNT(*) AS rows, COUNT(DISTINCT UserID) AS customers,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY fraud_role) AS row_share,
+  CAST(SUM(CAST(Amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(Amount) AS amount_mean, MEDIAN(Amount) AS amount_median
+FROM (SELECT *, CASE
+    WHEN UserID IN (SELECT RecipientID FROM p2p_transfers WHERE IsFraud = 1 AND RecipientID IS NOT NULL) THEN 'recipient'
+    WHEN UserID IN (SELECT UserID FROM p2p_transfers WHERE IsFraud = 1 AND UserID IS NOT NULL) THEN 'sender'
+    ELSE 'none' END AS fraud_role FROM {_L})
+GROUP BY fraud_role, MerchantType"""
+
 ORACLES = {
+    "spending_by_fraud_role": SPENDING_BY_FRAUD_ROLE,
     "sender_history_features": SENDER_HISTORY_FEATURES,
     "recipient_history_features": RECIPIENT_HISTORY_FEATURES,
     "first_contact_flag": FIRST_CONTACT_FLAG,
