@@ -97,3 +97,12 @@ def running_totals(
     totals = {c: F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.coalesce(F.col(f"_o_{c}"), F.lit(0)) for c in sums}
     totals |= {c: F.greatest(F.max(c).over(inside), F.col(f"_o_{c}")) for c in latest}
     return joined.withColumns({f"before_{c}": v for c, v in totals.items()}).drop(CHUNK, *[f"_o_{c}" for c in [*sums, *latest]])
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    """Left-join a table with one row per key; rows of the keys in `hot` are not shuffled if those keys are few."""
+    if hot is None:
+        return rows.join(totals, keys, "left")
+    few = spread(hot)
+    cold = rows.join(few, keys, "left_anti").join(totals, keys, "left")
+    return cold.unionByName(rows.join(few, keys, "left_semi").join(spread(settle(totals.join(few, keys, "left_semi"))), keys, "left"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk import config
 from payrisk.operators import features as feat
-from payrisk.operators import history, profile, rings, windows
+from payrisk.operators import habits, history, profile, rings, tracing, windows
 from payrisk.sources import tables
 
 
@@ -82,3 +82,13 @@ def recent_ledger_features(spark: SparkSession, tables_dir: str, hours: float =
 def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parties of fraudulent transfers, grouped into connected rings."""
     return rings.fraud_rings(tables.transfers(spark, tables_dir))
+
+
+def trace_fraud_money(spark: SparkSession, tables_dir: str, hours: float = 24) -> DataFrame:
+    """Transfers that pass on the money of fraudulent ones, each with the fraud it comes from."""
+    return tracing.trace_money(tables.transfers(spark, tables_dir), hours)
+
+
+def unusual_card_transactions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = config.WARMUP_END) -> DataFrame:
+    """Card transactions after the cut-off, compared with their customers' habits before it."""
+    return habits.unusual_transactions(tables.ledger(spark, tables_dir), cutoff)

@@ -336,6 +336,28 @@ def score_reasons(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
     return model.reasons(final, _split(df, config.TEST), names, k).select("TransferID", "score", "rank", "feature", "contribution")
 
 
+def challenger_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test row scored by the final logistic model and by a random forest fitted on the same rows.
+
+    A JSON report compares both on the test rows. Scores are null, and no report
+    is written, if the rows fitted on lack a class.
+    """
+    df, names = _features(spark, tables_dir)
+    known, test = _split(df, config.TRAIN, config.VAL), _split(df, config.TEST)
+    models = {"score_logistic": model.fit, "score_challenger": model.fit_forest}
+    if known.select("IsFraud").distinct().count() < 2:
+        return test.select("TransferID", "IsFraud", *[F.lit(None).cast("double").alias(c) for c in models])
+    for name, fit in models.items():
+        test = model.score(fit(known, names), test, name)
+    out = output_dir(spark, "challenger", tables_dir)
+    path = stage.write_table(test.select("TransferID", "IsFraud", *models), join_path(out, "test"), None)
+    scored = stage.read_table(spark, path)
+    both = F.array(*[F.struct(F.lit(c).alias("model"), F.col(c).alias("Score")) for c in models])
+    curve = curves.count_curve(scored.select("IsFraud", F.inline(both)), group="model")
+    stage.write_report(curves.summary(curve, "model").select("model", "rows", "positives", "roc_auc", "average_precision"), join_path(out, "comparison"))
+    return scored
+
+
 BACKTEST_SCHEMA = "period_start timestamp, train_rows long, rows long, fraud_count long, roc_auc double, average_precision double"
 
 

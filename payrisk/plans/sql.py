@@ -239,7 +239,28 @@ FROM (SELECT *, CASE
     ELSE 'none' END AS fraud_role FROM {_L})
 GROUP BY fraud_role, MerchantType"""
 
+TRACE_FRAUD_MONEY = """WITH RECURSIVE t AS (SELECT DISTINCT TransferID AS id, EventTime AS at, UserID AS source, RecipientID AS target, Amount AS amount, IsFraud
+    FROM p2p_transfers WHERE EventTime IS NOT NULL AND UserID IS NOT NULL AND RecipientID IS NOT NULL AND Amount > 0 AND isfinite(Amount)),
+  chain AS (SELECT id, id AS fraud_id, 0 AS step FROM t WHERE IsFraud = 1
+    UNION SELECT b.id, c.fraud_id, c.step + 1 FROM chain c JOIN t a ON a.id = c.id
+    JOIN t b ON b.source = a.target AND b.at > a.at AND b.at <= a.at + INTERVAL 24 HOUR AND b.amount <= a.amount)
+SELECT id AS TransferID, MIN({'s': step, 'f': fraud_id}).f AS fraud_id, MIN(step) AS step FROM chain GROUP BY id"""
+
+_HABIT_ROWS = f"""(SELECT *, CASE WHEN Amount > 0 AND isfinite(Amount) THEN ln(1 + Amount) END AS size,
+  nfc_normalize(lower(trim(Country))) AS place, nfc_normalize(lower(trim(MerchantType))) AS kind,
+  EventTime < TIMESTAMPTZ '2021-02-01 00:00:00+03:00' AS past FROM {_L} WHERE EventTime IS NOT NULL)"""
+
+UNUSUAL_CARD_TRANSACTIONS = f"""WITH r AS {_HABIT_ROWS},
+  m AS (SELECT UserID, MEDIAN(size) AS middle, LIST(DISTINCT place) AS places, LIST(DISTINCT kind) AS kinds FROM r WHERE past GROUP BY UserID),
+  u AS (SELECT UserID, MEDIAN(abs(size - middle)) AS unit FROM r JOIN m USING (UserID) WHERE past GROUP BY UserID)
+SELECT r.UserID, EventTime, CardID, MerchantID, Amount, (size - middle) / NULLIF(unit, 0) AS amount_deviation,
+  CASE WHEN place IS NOT NULL AND m.UserID IS NOT NULL THEN CAST(NOT COALESCE(list_contains(places, place), FALSE) AS INTEGER) END AS new_country,
+  CASE WHEN kind IS NOT NULL AND m.UserID IS NOT NULL THEN CAST(NOT COALESCE(list_contains(kinds, kind), FALSE) AS INTEGER) END AS new_merchant_type
+FROM r LEFT JOIN m ON r.UserID = m.UserID LEFT JOIN u ON r.UserID = u.UserID WHERE NOT past"""
+
 ORACLES = {
+    "trace_fraud_money": TRACE_FRAUD_MONEY,
+    "unusual_card_transactions": UNUSUAL_CARD_TRANSACTIONS,
     "spending_by_fraud_role": SPENDING_BY_FRAUD_ROLE,
     "sender_history_features": SENDER_HISTORY_FEATURES,
     "recipient_history_features": RECIPIENT_HISTORY_FEATURES,

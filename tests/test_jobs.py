@@ -11,6 +11,7 @@ import pytest
 from payrisk import config
 from payrisk.operators import model
 from payrisk.plans import features, jobs, profiling
+from payrisk.session import join_path, output_dir
 from payrisk.sources import tables
 
 START = dt.datetime(2021, 1, 10, tzinfo=config.LOCAL_OFFSET)
@@ -165,3 +166,17 @@ def test_pipeline_report_and_saved_model(spark, folder, logs, monkeypatch):
 def test_model_survives_saving(spark, folder):
     rows = jobs.model_roundtrip(spark, folder).collect()
     assert rows and all(r["score_before"] == r["score_after"] for r in rows)
+
+
+def test_challenger_is_compared_on_test_rows(spark, folder, logs):
+    rows = jobs.challenger_model(spark, folder).collect()
+    assert len(rows) == sum(_split(r[1]) == "test" for r in logs[0])
+    assert all(0 <= r["score_challenger"] <= 1 for r in rows)
+    df, names = jobs._features(spark, folder)
+    final = model.fit(df.where("split in ('train', 'val')"), names)
+    want = sorted((r["TransferID"], r["score"]) for r in model.score(final, df.where("split = 'test'")).collect())
+    assert [s for _, s in sorted((r["TransferID"], r["score_logistic"]) for r in rows)] == pytest.approx([s for _, s in want], rel=1e-3)
+    report = spark.read.json(join_path(output_dir(spark, "challenger", folder), "comparison")).collect()
+    for r in report:
+        assert r["roc_auc"] == pytest.approx(_auc([(x[r["model"]], x["IsFraud"]) for x in rows])) and r["roc_auc"] > 0.6
+    assert {r["model"] for r in report} == {"score_logistic", "score_challenger"}
