@@ -117,3 +117,9 @@ def test_card_habits(spark, max_rows):
         away, *news = want[r["CardID"]]
         assert [r["new_country"], r["new_merchant_type"]] == news
         assert r["amount_deviation"] == (None if away is None else pytest.approx(away, rel=1e-9))
+
+
+def test_empty_logs(spark):
+    transfers, ledger = (spark.createDataFrame([], s) for s in (tables.TRANSFER_SCHEMA, tables.LEDGER_SCHEMA))
+    assert tracing.trace_money(transfers).count() == 0
+    assert habits.unusual_transactions(ledger).count() == 0
