@@ -10,6 +10,7 @@ from payrisk import config
 from payrisk.operators import features as feat
 from payrisk.operators import habits, history, profile, rings, tracing, windows
 from payrisk.sources import tables
+from payrisk.sources.steps import settle, spread
 
 
 def row_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def user_profile(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = con
 
 
 def profile_join_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prof = profile.user_profile(tables.ledger(spark, tables_dir))
+    prof = spread(settle(profile.user_profile(tables.ledger(spark, tables_dir))))
     return profile.add_profiles(tables.transfers(spark, tables_dir), prof).select("TransferID", *feat.PROFILE_FEATURES)
 
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from payrisk.operators import curves
+from payrisk.operators import curves, history, profiling
 from payrisk.sources import tables
 from payrisk.streaming import history as stream_history
 from payrisk.streaming.hourly import stream_hourly_fraud_counts
@@ -32,3 +32,15 @@ def test_stream_reads_a_table_stored_as_folder(spark, tables_dir, tmp_path):
     spark.read.parquet(os.path.join(tables_dir, "p2p_transfers.parquet")).repartition(3).write.parquet(str(tmp_path / "p2p_transfers.parquet"))
     got, want = (stream_hourly_fraud_counts(spark, d).collect() for d in (str(tmp_path), tables_dir))
     assert len(got) > 0 and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def _transfers(spark, n, sender, recipient):
+    """n made-up transfers, one a second."""
+    values = {"TransferID": F.col("id"), "EventTime": F.timestamp_seconds(F.col("id")), "UserID": sender, "RecipientID": recipient, "Amount": F.lit(1.0), "IsFraud": F.lit(0)}
+    return spark.range(n).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in tables.TRANSFER_SCHEMA.fields])
+
+
+def test_history_shuffles_the_log_once_for_each_role(spark, capsys):
+    log = _transfers(spark, 500, F.col("id") % 7, F.col("id") % 11)
+    history.add_history(log).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
