@@ -6,6 +6,8 @@ use the bucketed rank operators in :mod:`payrisk.operators.ranks`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,12 +216,21 @@ def counterparty_counts(transfers: DataFrame, amount_scale: int = 2) -> DataFram
 
 
 def approx_distinct_counterparties(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates per party; partial sketches merge across tasks, so a hot party costs one sketch per task."""
+    """HyperLogLog estimates per party; partial sketches merge across tasks, so a hot party costs one sketch per task.
+
+    A sketch grows with what it has seen, so the many parties with few
+    counterparties take some bytes each, not the full size for the error.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+    def estimate(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, size))
+
     sent = transfers.where(F.col("UserID").isNotNull()).groupBy(F.col("UserID").alias("party")).agg(
-        F.approx_count_distinct("RecipientID", rsd).alias("distinct_recipients")
+        estimate("RecipientID").alias("distinct_recipients")
     )
     recv = transfers.where(F.col("RecipientID").isNotNull()).groupBy(F.col("RecipientID").alias("party")).agg(
-        F.approx_count_distinct("UserID", rsd).alias("distinct_senders")
+        estimate("UserID").alias("distinct_senders")
     )
     out = sent.join(recv, "party", "full")
     return out.select(

@@ -44,3 +44,17 @@ def test_history_shuffles_the_log_once_for_each_role(spark, capsys):
     log = _transfers(spark, 500, F.col("id") % 7, F.col("id") % 11)
     history.add_history(log).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_sketches_of_small_parties_have_no_fixed_size(spark, capsys):
+    # One party pays 20,000 others, each of which pays one or two back.
+    hot = _transfers(spark, 20_000, F.lit("hot"), F.concat(F.lit("p"), F.col("id")))
+    back = _transfers(spark, 30_000, F.concat(F.lit("p"), F.col("id") % 20_000), F.when(F.col("id") < 20_000, "hot").otherwise("other"))
+    found = profiling.approx_distinct_counterparties(hot.union(back))
+    found.explain()
+    # Buffers in a hash aggregate are as large for one value as for a million.
+    assert "approx_count_distinct" not in capsys.readouterr().out
+    got = {r["party"]: (r["distinct_recipients"], r["distinct_senders"]) for r in found.collect()}
+    assert len(got) == 20_002 and all(abs(x - 20_000) <= 1000 for x in got["hot"])
+    assert got["other"][0] == 0 and abs(got["other"][1] - 10_000) <= 500
+    assert all(got[f"p{i}"] == (1 + (i < 10_000), 1) for i in range(20_000))
