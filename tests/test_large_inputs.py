@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import curves, history, profiling
 from payrisk.sources import tables
+from payrisk.sources.steps import settle
 from payrisk.streaming import history as stream_history
 from payrisk.streaming.hourly import stream_hourly_fraud_counts
 
@@ -58,3 +59,11 @@ def test_sketches_of_small_parties_have_no_fixed_size(spark, capsys):
     assert len(got) == 20_002 and all(abs(x - 20_000) <= 1000 for x in got["hot"])
     assert got["other"][0] == 0 and abs(got["other"][1] - 10_000) <= 500
     assert all(got[f"p{i}"] == (1 + (i < 10_000), 1) for i in range(20_000))
+
+
+def test_stream_steps_hold_each_row_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(stream_history, "settle", lambda df: written.append(df.columns) or settle(df))
+    stream_history.process_batch(spark, str(tmp_path), _transfers(spark, 50, F.col("id") % 7, F.col("id") % 11), 0)
+    rows = [columns for columns in written if "TransferID" in columns]
+    assert rows and all(stream_history.PLACE not in columns for columns in rows)
