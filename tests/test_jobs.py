@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk import config
-from payrisk.operators import model
+from payrisk.operators import features as feat
+from payrisk.operators import model, profile
 from payrisk.plans import features, jobs, profiling
-from payrisk.session import join_path, output_dir
+from payrisk.session import join_path, output_dir, work_dir
 from payrisk.sources import tables
+from payrisk.streaming import scoring
 
 START = dt.datetime(2021, 1, 10, tzinfo=config.LOCAL_OFFSET)
 KINDS = ["Fuel", "Books", "Pharmacy", None]
@@ -180,3 +183,29 @@ def test_challenger_is_compared_on_test_rows(spark, folder, logs):
     for r in report:
         assert r["roc_auc"] == pytest.approx(_auc([(x[r["model"]], x["IsFraud"]) for x in rows])) and r["roc_auc"] > 0.6
     assert {r["model"] for r in report} == {"score_logistic", "score_challenger"}
+
+
+def test_scoring_stream_takes_the_ledger_profile_once(spark, folder, monkeypatch):
+    taken = []
+    user_profile = profile.user_profile
+    for module in (profile, feat):
+        monkeypatch.setattr(module, "user_profile", lambda *args: taken.append(1) or user_profile(*args))
+    found = sorted((r["TransferID"], r["score"]) for r in scoring.stream_score_transfers(spark, folder).collect())
+    assert len(taken) == 1
+    want = sorted((r["TransferID"], r["score"]) for r in jobs.score_with_saved_model(spark, folder).collect())
+    tested = {i for i, _ in want}
+    found = [r for r in found if r[0] in tested]
+    assert want and [i for i, _ in found] == [i for i, _ in want]
+    assert [x for _, x in found] == pytest.approx([x for _, x in want])
+
+
+def test_scored_batches_hold_their_own_rows_only(spark, folder):
+    df, names = jobs._features(spark, folder)
+    fitted, threshold = jobs.saved_model(spark, folder, df, names)
+    log, out = tables.transfers(spark, folder), work_dir(spark, "scored_batches")
+    # Most rows of the second batch belong before some of the first.
+    for number in range(2):
+        batch = log.where(F.col("TransferID") % 2 == number)
+        scoring.process_batch(spark, out, batch, number, fitted, threshold, feat.written_profile(tables.ledger(spark, folder)))
+        got = spark.read.parquet(join_path(out, "scored", f"batch={number}"))
+        assert sorted(r[0] for r in got.select("TransferID").collect()) == sorted(r[0] for r in batch.select("TransferID").collect())
