@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from payrisk.operators import curves, history, profiling
+from payrisk.operators import curves, history, profile, profiling
 from payrisk.sources import tables
 from payrisk.sources.steps import settle
 from payrisk.streaming import history as stream_history
@@ -67,3 +67,15 @@ def test_stream_steps_hold_each_row_once(spark, tmp_path, monkeypatch):
     stream_history.process_batch(spark, str(tmp_path), _transfers(spark, 50, F.col("id") % 7, F.col("id") % 11), 0)
     rows = [columns for columns in written if "TransferID" in columns]
     assert rows and all(stream_history.PLACE not in columns for columns in rows)
+
+
+def test_profile_does_not_copy_ledger_rows(spark, capsys):
+    # made-up ledger: rows without a customer share one profile, and missing merchants are not counted
+    rows = [(None, 1, "Fuel"), (None, 2, None), ("a", 1, "Fuel"), ("a", 1, "Books"), ("a", 3, "Fuel"), ("b", None, None)]
+    ledger = spark.createDataFrame(rows, "UserID string, MerchantID long, MerchantType string")
+    ledger = ledger.selectExpr("*", "timestamp'2021-01-01 00:00:00' EventTime", "1D Amount", "true TransactionSuccessful")
+    found = profile.user_profile(ledger)
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    got = {r["UserID"]: (r["trans_count"], r["trans_unique_merchants"], r["trans_unique_merchant_types"]) for r in found.collect()}
+    assert got == {None: (2, 2, 1), "a": (3, 2, 2), "b": (1, 0, 0)}
